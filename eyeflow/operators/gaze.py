@@ -56,7 +56,7 @@ def in_window(df: DataFrame, spec: PanelSpec = GAZE_SPEC, start: int = DEFAULT.w
 def trial_loss(win: DataFrame, spec: PanelSpec = GAZE_SPEC, max_loss: float = DEFAULT.max_trackloss) -> DataFrame:
     """One row per trial: samples, lost samples, lost share and whether the
     share is within ``max_loss``."""
-    keys = [spec.trial, spec.participant, spec.condition, *spec.participant_cols]
+    keys = [spec.trial, spec.participant, spec.condition, *spec.participant_cols, *spec.trial_cols]
     t = win.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_samples"),
                                F.count_if(F.col(spec.lost)).alias("n_lost"))
     share = F.col("n_lost") / F.col("n_samples")

@@ -106,13 +106,20 @@ def load_tracker_site(samples: DataFrame, tracker_roster: DataFrame, pairs: Data
 
 def coded_trial_rows(coded: DataFrame, keepers: DataFrame) -> DataFrame:
     """Wide trial rows of kept children, without repeated header rows,
-    malfunction trials, filler trials or repeated rows."""
+    malfunction trials, filler trials or repeated rows.
+
+    The frame cells are packed into one array column (``cells``, in frame
+    order) first, so the rest of the plan carries 18 columns, not 254.
+    """
+    frames = frame_columns(coded)
+    descriptors = [c for c in coded.columns if c not in set(frames)]
     kept = rosters.coded_kept(keepers).select(F.col("study_id").alias("sub_num"))
     rows = (coded
             .filter(~F.col("sub_num").eqNullSafe("Sub Num"))
             .filter(~F.col("prescreen_notes").eqNullSafe("Equipment Malfunction"))
             .filter(F.col("condition").isin("Single", "Switch"))
-            .join(kept, "sub_num", "left_semi"))
+            .join(kept, "sub_num", "left_semi")
+            .select(*descriptors, F.array(*[F.col(c) for c in frames]).alias("cells")))
     return rows.dropDuplicates()
 
 
@@ -124,30 +131,33 @@ def frame_time(name: str) -> int:
 
 def load_coded_site(coded: DataFrame, keepers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per kept trial and video frame of the hand-coded log."""
-    frames = frame_columns(coded)
+    times = [frame_time(c) for c in frame_columns(coded)]
     rows = coded_trial_rows(coded, keepers)
     rows = rows.select(
         F.col("sub_num").alias("study_id"), part("order", "_", 1).alias("study_order"),
         F.when(F.col("condition") == "Switch", "Mixed").otherwise("Single").alias("trial_type"),
-        F.col("target_image").alias("target"), "target_side", *frames)
-    design = orders.select("study_order", F.col("target").alias("_dt"), F.lower("target_side").alias("_ds"),
-                           F.col("trial_type").alias("_dtype"), "trial_number").distinct()
+        F.col("target_image").alias("target"), "target_side", "cells")
+    design = orders.select(F.col("study_order").alias("_do"), F.col("target").alias("_dt"),
+                           F.lower("target_side").alias("_ds"), F.col("trial_type").alias("_dtype"),
+                           "trial_number").distinct()
     rows = rows.join(
         design,
-        (rows.study_order == design.study_order) & (rows.target == design._dt)
-        & (F.lower(rows.target_side) == design._ds) & (rows.trial_type == design._dtype),
-        "left").drop(design.study_order).drop("_dt", "_ds", "_dtype")
+        (F.col("study_order") == F.col("_do")) & (F.col("target") == F.col("_dt"))
+        & (F.lower(F.col("target_side")) == F.col("_ds")) & (F.col("trial_type") == F.col("_dtype")),
+        "left")
     w = Window.partitionBy("study_id", "trial_type").orderBy(F.asc_nulls_last("trial_number"), "target")
-    rows = rows.withColumn("trial_number_type", F.row_number().over(w))
-    # Wide to long: one (time, cell) pair per frame column, a narrow expand.
-    cells = F.array(*[F.struct(F.lit(frame_time(c)).cast("long").alias("t"), F.col(c).alias("v")) for c in frames])
+    rows = rows.select("study_id", "study_order", "trial_number", "trial_type", "target", "target_side", "cells",
+                       F.row_number().over(w).alias("trial_number_type"))
+    # Wide to long: one row per frame, a narrow expand; the frame's time is
+    # looked up by position in a literal array of frame times.
     long = rows.select("study_id", "study_order", "trial_number", "trial_type", "target", "target_side",
-                       "trial_number_type", F.inline(cells))
+                       "trial_number_type", F.posexplode("cells").alias("pos", "v"))
     v = F.col("v")
     missing = v.isNull() | v.isin(".", "-")
+    frame_times = F.array(*[F.lit(t).cast("long") for t in times])
     return long.select(
         "study_id", "study_order", F.col("trial_number").cast("int"), "trial_type", "target", "target_side",
-        F.col("t").alias("time_from_zero"), missing.alias("trackloss"),
+        F.element_at(frame_times, F.col("pos") + 1).alias("time_from_zero"), missing.alias("trackloss"),
         F.when(v == "1", 1).otherwise(0).alias("target_look"),
         F.when(v == "0", 1).otherwise(0).alias("distractor_look"),
         F.col("trial_number_type").cast("int"))

@@ -30,15 +30,15 @@ def number_rows(df: DataFrame, by: list, order: list, block: Column, out: str =
     ``by`` keys non-null.  Equivalent to ``row_number() - 1`` over
     ``partitionBy(by).orderBy(order)``.
     """
-    d = df.withColumn("_blk", block)
+    d = df.select("*", F.coalesce(block, F.lit(-1)).alias("_blk"))
     w = Window.partitionBy(*by, "_blk").orderBy(*_cols(order))
-    d = d.withColumn("_local", F.row_number().over(w) - 1)
+    d = d.select("*", (F.row_number().over(w) - 1).alias("_local"))
     counts = d.groupBy(*by, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*by, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (d.join(counts, [*by, "_blk"])
-            .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-            .drop("_blk", "_local", "_off"))
+    out_col = (F.col("_off") + F.col("_local")).cast("long").alias(out)
+    keep = [c for c in df.columns]
+    return d.join(counts, [*by, "_blk"]).select(*keep, out_col)
 
 
 def number_runs(df: DataFrame, by: list, order: list, value: str, block: Column,
@@ -47,31 +47,31 @@ def number_runs(df: DataFrame, by: list, order: list, value: str, block: Column,
 
     The id rises by one each time the value differs from the previous row's
     (nulls compare equal), like ``rleid``.  Rows tied in ``order`` are ordered
-    by the value, so the numbering is deterministic.
+    by the value, so the numbering is deterministic.  Within a block the
+    change points and their running count come from one window; a per-block
+    summary (first value, last value, number of changes) gives each block its
+    offset and tells whether its first row starts a new run.
     """
     order = list(order) + [value]
-    d = df.withColumn("_blk", block)
+    keep = list(df.columns)
+    d = df.select("*", F.coalesce(block, F.lit(-1)).alias("_blk"))
     w = Window.partitionBy(*by, "_blk").orderBy(*_cols(order))
-    d = (d.withColumn("_prev", F.lag(value).over(w))
-          .withColumn("_pos", F.row_number().over(w)))
-    d = d.withColumn("_chg", F.when((F.col("_pos") > 1) & ~F.col(value).eqNullSafe(F.col("_prev")), 1)
-                     .otherwise(0))
-    d = d.withColumn("_lr", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    chg = F.when((F.row_number().over(w) > 1) & ~F.col(value).eqNullSafe(F.lag(value).over(w)), 1).otherwise(0)
+    d = d.select("*", chg.alias("_chg"))
+    d = d.select("*", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_lr"))
     key = F.struct(*_cols(order))
     summ = d.groupBy(*by, "_blk").agg(
         F.min_by(value, key).alias("_fv"), F.max_by(value, key).alias("_lv"),
         F.sum("_chg").alias("_nc"))
     ws = Window.partitionBy(*by).orderBy("_blk")
-    summ = (summ.withColumn("_plv", F.lag("_lv").over(ws))
-                .withColumn("_head", F.lag(F.lit(1)).over(ws).isNull()))
-    summ = summ.withColumn("_s", F.when(F.col("_head") | ~F.col("_fv").eqNullSafe(F.col("_plv")), 1)
-                           .otherwise(0))
+    head = F.lag(F.lit(1)).over(ws).isNull()
+    starts = F.when(head | ~F.col("_fv").eqNullSafe(F.lag("_lv").over(ws)), 1).otherwise(0)
+    summ = summ.select(*by, "_blk", "_nc", starts.alias("_s"))
     summ = summ.select(*by, "_blk", "_s", F.coalesce(
         F.sum(F.col("_s") + F.col("_nc")).over(ws.rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
-    return (d.join(summ, [*by, "_blk"])
-            .withColumn(out, (F.col("_off") + F.col("_s") + F.col("_lr")).cast("int"))
-            .drop("_blk", "_prev", "_pos", "_chg", "_lr", "_s", "_off"))
+    run = (F.col("_off") + F.col("_s") + F.col("_lr")).cast("int").alias(out)
+    return d.join(summ, [*by, "_blk"]).select(*keep, run)
 
 
 def rezero(df: DataFrame, by: list, time: str, out: str, where: Column | None = None) -> DataFrame:

@@ -181,8 +181,8 @@ def ols(df: DataFrame, y: str, terms: list) -> DataFrame:
         for k, j in enumerate(keep):
             est[j] = (float(b[k]), float(se[k]))
         tss = yy - sy * sy / n
-        r2 = 1 - rss / tss if tss > 0 else None
-        fstat = ((tss - rss) / (r - 1)) / s2 if (r > 1 and s2 > 0) else None
+        r2 = float(1 - rss / tss) if tss > 0 else None
+        fstat = float(((tss - rss) / (r - 1)) / s2) if (r > 1 and s2 > 0) else None
         dfr = n - r
     else:
         r2 = fstat = None
@@ -224,10 +224,10 @@ def sequential_anova(df: DataFrame, y: str, term_groups: list) -> DataFrame:
         add = [j for j in keep if owner[j] == name]
         cur_cols = used + add
         cur = _rss(XX, Xy, yy, cur_cols)
-        rows.append([name, len(add), max(prev - cur, 0.0)])
+        rows.append([name, len(add), float(max(prev - cur, 0.0))])
         used, prev = cur_cols, cur
     dfr = n - len(keep)
-    rss = max(prev, 0.0)
+    rss = float(max(prev, 0.0))
     out = []
     for name, dfk, ss in rows:
         ms = ss / dfk if dfk > 0 else None

@@ -6,15 +6,47 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eyeflow.config import DEFAULT, GAZE_SPEC, StudyConfig
 from eyeflow.operators import gaze, ingest, roster
+from eyeflow.session import materialize
 from eyeflow.sources.tables import load
 
+# Cleaned intermediates shared by many reports, materialised once per
+# application and data folder (checkpointed to the cluster's checkpoint folder
+# when one is configured, persisted otherwise).
+_SHARED: dict = {}
+
+
+def shared(spark: SparkSession, d: str, name: str, build) -> DataFrame:
+    key = (spark.sparkContext.applicationId, d.rstrip("/"), name)
+    df = _SHARED.get(key)
+    if df is None:
+        df = materialize(build())
+        _SHARED[key] = df
+    return df
+
+
+def release_shared() -> None:
+    """Drop the materialised intermediates of this process."""
+    for df in _SHARED.values():
+        df.unpersist()
+    _SHARED.clear()
+
 
 def tracker_site(spark: SparkSession, d: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Cleaned tracker samples (materialised, shared)."""
+    return shared(spark, d, "tracker_site", lambda: build_tracker_site(spark, d, cfg))
+
+
+def coded_site(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned hand-coded samples (materialised, shared)."""
+    return shared(spark, d, "coded_site", lambda: build_coded_site(spark, d))
+
+
+def build_tracker_site(spark: SparkSession, d: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return ingest.load_tracker_site(load(spark, d, "gaze_samples"), load(spark, d, "tracker_roster"),
                                     load(spark, d, "object_pairs"), load(spark, d, "aoi_boxes"), cfg)
 
 
-def coded_site(spark: SparkSession, d: str) -> DataFrame:
+def build_coded_site(spark: SparkSession, d: str) -> DataFrame:
     return ingest.load_coded_site(load(spark, d, "coded_trials"), load(spark, d, "keeper_list"),
                                   load(spark, d, "trial_orders"))
 
@@ -35,10 +67,12 @@ class Looking:
     def __init__(self, spark: SparkSession, d: str, cfg: StudyConfig = DEFAULT):
         self.spark, self.d, self.cfg, self.spec = spark, d, cfg, GAZE_SPEC
         self.panel = panel(spark, d, cfg)
-        self.window = gaze.in_window(self.panel, self.spec, cfg.window_start_ms, cfg.window_end_ms)
-        self.trials = gaze.trial_loss(self.window, self.spec, cfg.max_trackloss)
+        self.window = shared(spark, d, "window", lambda: gaze.in_window(
+            self.panel, self.spec, cfg.window_start_ms, cfg.window_end_ms))
+        self.trials = shared(spark, d, "trials", lambda: gaze.trial_loss(self.window, self.spec, cfg.max_trackloss))
         self.counts = gaze.usable_counts(self.trials, self.spec, cfg.conditions, cfg.min_trials)
-        self.clean = gaze.clean_panel(self.window, self.trials, self.counts, self.spec)
+        self.clean = shared(spark, d, "clean", lambda: gaze.clean_panel(self.window, self.trials, self.counts,
+                                                                        self.spec))
 
     def proportions(self) -> DataFrame:
         return gaze.trial_proportions(self.clean, self.spec)
