@@ -155,3 +155,75 @@ def data_dictionary_profile(spark: SparkSession, d: str) -> DataFrame:
     """Type, nulls, distinct values, range and levels of every raw column."""
     parts = [_profile_table(spark, d, t) for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts).drop("_pos")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating exactly what the audit queries above return.
+
+AOI_RECTANGLE_CHECK_SQL = """
+WITH c AS (
+  SELECT *,
+         coalesce(x1 = x4 AND x2 = x3 AND y1 = y2 AND y3 = y4 AND x1 < x2 AND y1 < y3, false) AS rect,
+         coalesce(x1 = floor(x1) AND x2 = floor(x2) AND x3 = floor(x3) AND x4 = floor(x4)
+                  AND y1 = floor(y1) AND y2 = floor(y2) AND y3 = floor(y3) AND y4 = floor(y4), false) AS whole
+  FROM aoi_boxes)
+SELECT aoi_name, 'not_rectangle' AS "check", x1, x2, x3, x4, y1, y2, y3, y4 FROM c WHERE NOT rect
+UNION ALL
+SELECT aoi_name, 'half_pixel' AS "check", x1, x2, x3, x4, y1, y2, y3, y4 FROM c WHERE NOT whole
+"""
+
+CANONICAL_AOIS_SQL = """
+WITH c AS (
+  SELECT split_part(aoi_name, '_', 3) AS object, split_part(aoi_name, '_', 5) AS side, x1, x2, y1, y3,
+         coalesce(x1 = x4 AND x2 = x3 AND y1 = y2 AND y3 = y4 AND x1 < x2 AND y1 < y3, false) AS rect,
+         coalesce(x1 = floor(x1) AND x2 = floor(x2) AND x3 = floor(x3) AND x4 = floor(x4)
+                  AND y1 = floor(y1) AND y2 = floor(y2) AND y3 = floor(y3) AND y4 = floor(y4), false) AS whole
+  FROM aoi_boxes),
+names AS (SELECT object, side, count(*) AS n_names FROM c GROUP BY object, side),
+cand AS (SELECT object, side, x1, x2, y1, y3, count(*) AS n_rows FROM c WHERE rect AND whole
+         GROUP BY object, side, x1, x2, y1, y3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY object, side ORDER BY n_rows DESC, x2 - x1, x1, y1, y3) AS r
+           FROM cand)
+SELECT r.object, r.side, r.x1 AS x_left, r.x2 AS x_right, r.y1 AS y_top, r.y3 AS y_bottom, r.x2 - r.x1 AS width,
+       r.n_rows, n.n_names
+FROM ranked r JOIN names n ON r.object = n.object AND r.side = n.side
+WHERE r.r = 1
+"""
+
+TRACKER_EXPORT_AUDIT_SQL = """
+WITH a AS (
+  SELECT recording_name, count(*) AS n_rows,
+         count(*) FILTER (WHERE studio_event IS NOT NULL) AS n_markers,
+         count(*) FILTER (WHERE studio_event IS NULL AND coalesce(gaze_point_x_adc_spx IS NULL
+                          OR gaze_point_y_adc_spx IS NULL OR (validity_left > 1 AND validity_right > 1), false))
+           AS n_lost,
+         count(*) FILTER (WHERE studio_event IS NULL AND (validity_left IS NULL OR validity_left NOT BETWEEN 0 AND 4
+                          OR validity_right IS NULL OR validity_right NOT BETWEEN 0 AND 4)) AS n_bad_validity,
+         count(*) FILTER (WHERE recording_timestamp < 0 OR recording_timestamp > recording_duration) AS n_beyond,
+         min(recording_timestamp) AS min_ts, max(recording_timestamp) AS max_ts,
+         count(DISTINCT media_name) AS n_media
+  FROM gaze_samples GROUP BY recording_name),
+d AS (SELECT recording_name, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM gaze_samples) GROUP BY recording_name)
+SELECT a.recording_name, n_rows, n_distinct, n_markers, n_rows - n_markers AS n_samples, n_lost, n_bad_validity,
+       n_beyond, min_ts, max_ts, n_media
+FROM a JOIN d ON a.recording_name = d.recording_name
+"""
+
+DESIGN_TABLE_CHECK_SQL = """
+SELECT o.study_order, count(*) AS n_trials,
+       count(*) FILTER (WHERE o.trial_type = 'Single') AS n_single,
+       count(*) FILTER (WHERE o.trial_type = 'Mixed') AS n_mixed,
+       count(DISTINCT o.target) AS n_targets,
+       count(*) - count(DISTINCT o.trial_number) AS n_slot_clash,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM object_pairs p WHERE p.target = o.target)) AS n_no_pair,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM word_onsets w
+                                          WHERE w.target = o.target AND w.trial_type = o.trial_type)) AS n_no_onset
+FROM trial_orders o GROUP BY o.study_order
+"""
+
+ONSET_SUMMARY_SQL = """
+SELECT testing_location, study_language, count(*) AS n, avg(3000 - article_onset) AS mean_lead,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(3000 - article_onset) END AS sd_lead,
+       min(3000 - article_onset)::BIGINT AS min_lead, max(3000 - article_onset)::BIGINT AS max_lead
+FROM word_onsets GROUP BY testing_location, study_language
+"""

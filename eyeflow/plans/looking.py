@@ -305,3 +305,16 @@ def roster_coverage(spark: SparkSession, d: str) -> DataFrame:
     return u.select("testing_location", "study_id", inr.alias("in_roster"), kept.alias("kept"), has.alias("has_data"),
                     F.coalesce(F.col("n_data_rows"), F.lit(0)).cast("long").alias("n_data_rows"),
                     status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect) of the exclusion tally.
+EXCLUSION_TALLY_SQL = """
+WITH ex AS (
+  SELECT 'Lakeside' AS testing_location, exclusion FROM tracker_roster WHERE keeper = 0 AND study_group = 'LexSwitch'
+  UNION ALL
+  SELECT 'Hillcrest' AS testing_location, reason AS exclusion FROM keeper_list WHERE keeper = 'N'),
+site AS (SELECT testing_location, exclusion, count(*) AS exclusion_n FROM ex GROUP BY testing_location, exclusion)
+SELECT testing_location, exclusion, exclusion_n FROM site
+UNION ALL
+SELECT 'all' AS testing_location, exclusion, sum(exclusion_n)::BIGINT AS exclusion_n FROM site GROUP BY exclusion
+"""
