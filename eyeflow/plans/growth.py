@@ -23,21 +23,57 @@ from eyeflow.plans.pupil import preprocessed
 
 CFG = DEFAULT
 c = F.col
-P1, P2 = c("p1"), c("p2")
-TT = c("tt")
-SITE = c("site")
-
-BASE = [("(Intercept)", F.lit(1.0)), ("p1", P1), ("p2", P2)]
-RANDOM = [("(Intercept)", F.lit(1.0)), ("p1", P1), ("p2", P2)]
-TYPE_TERMS = BASE + [("trial_type", TT), ("p1:trial_type", P1 * TT), ("p2:trial_type", P2 * TT)]
-SITE_TERMS = BASE + [("trial_type", TT), ("testing_location", SITE), ("trial_type:testing_location", TT * SITE),
-                     ("p1:testing_location", P1 * SITE), ("p2:testing_location", P2 * SITE)]
-COVARIATE_CODES = {
-    "edu_years": c("edu_years").cast("double"),
-    "vocab_total": c("vocab_total").cast("double"),
-    "study_lang_dom": F.when(c("study_lang_dom") == "dom", -0.5).when(c("study_lang_dom") == "non", 0.5),
-    "lang_mix": c("lang_mix").cast("double"),
-}
+
+
+# Model terms are built on demand: Columns need an active session.
+def _p1():
+    return c("p1")
+
+
+def _p2():
+    return c("p2")
+
+
+def _tt():
+    return c("tt")
+
+
+def _site():
+    return c("site")
+
+
+def base_terms() -> list:
+    return [("(Intercept)", F.lit(1.0)), ("p1", _p1()), ("p2", _p2())]
+
+
+def random_terms() -> list:
+    return [("(Intercept)", F.lit(1.0)), ("p1", _p1()), ("p2", _p2())]
+
+
+def type_terms() -> list:
+    return base_terms() + [("trial_type", _tt()), ("p1:trial_type", _p1() * _tt()),
+                           ("p2:trial_type", _p2() * _tt())]
+
+
+def site_terms() -> list:
+    return base_terms() + [("trial_type", _tt()), ("testing_location", _site()),
+                           ("trial_type:testing_location", _tt() * _site()),
+                           ("p1:testing_location", _p1() * _site()), ("p2:testing_location", _p2() * _site())]
+
+
+def covariate_codes() -> dict:
+    return {
+        "edu_years": c("edu_years").cast("double"),
+        "vocab_total": c("vocab_total").cast("double"),
+        "study_lang_dom": F.when(c("study_lang_dom") == "dom", -0.5).when(c("study_lang_dom") == "non", 0.5),
+        "lang_mix": c("lang_mix").cast("double"),
+    }
+
+
+def ladder_terms() -> list:
+    return [("trial_type", _tt()), ("p1:trial_type", _p1() * _tt()), ("p2:trial_type", _p2() * _tt()),
+            ("testing_location", _site()), ("trial_type:testing_location", _tt() * _site()),
+            ("p1:testing_location", _p1() * _site()), ("p2:testing_location", _p2() * _site())]
 
 
 def _build_model_data(spark, d) -> DataFrame:
@@ -57,7 +93,8 @@ def model_data(spark, d) -> DataFrame:
     return shared(spark, d, "gca_data", lambda: _build_model_data(spark, d))
 
 
-def _fit(spark, d, fixed, random=RANDOM, data=None):
+def _fit(spark, d, fixed, random=None, data=None):
+    random = random if random is not None else random_terms()
     data = data if data is not None else model_data(spark, d)
     return mixed.fit_lmm(data, "Prop", fixed, random, "study_id")
 
@@ -86,13 +123,13 @@ def variance_frame(spark, fit: mixed.LmmFit) -> DataFrame:
 
 def growth_curve_fit(spark: SparkSession, d: str) -> DataFrame:
     """Fixed effects of the growth-curve model with condition."""
-    fit = _fit(spark, d, TYPE_TERMS)
+    fit = _fit(spark, d, type_terms())
     return coefficient_frame(spark, fit).drop("position")
 
 
 def growth_curve_variances(spark: SparkSession, d: str) -> DataFrame:
     """Variance components of the growth-curve model with condition."""
-    return variance_frame(spark, _fit(spark, d, TYPE_TERMS))
+    return variance_frame(spark, _fit(spark, d, type_terms()))
 
 
 def _comparison_rows(fits: list, names: list) -> list:
@@ -120,15 +157,16 @@ def _comparison_frame(spark, rows):
 def growth_curve_comparison(spark: SparkSession, d: str) -> DataFrame:
     """Likelihood-ratio comparison of time-only, +condition and
     +condition-by-linear-time models on the same rows."""
-    models = [("base", BASE), ("type", BASE + [("trial_type", TT)]),
-              ("type_slope", BASE + [("trial_type", TT), ("p1:trial_type", P1 * TT)])]
+    tt, p1 = _tt(), _p1()
+    models = [("base", base_terms()), ("type", base_terms() + [("trial_type", tt)]),
+              ("type_slope", base_terms() + [("trial_type", tt), ("p1:trial_type", p1 * tt)])]
     fits = [_fit(spark, d, f) for _, f in models]
     return _comparison_frame(spark, _comparison_rows(fits, [n for n, _ in models]))
 
 
 def growth_curve_site_fit(spark: SparkSession, d: str) -> DataFrame:
     """Fixed effects of the model with condition, site and site-specific time."""
-    return coefficient_frame(spark, _fit(spark, d, SITE_TERMS)).drop("position")
+    return coefficient_frame(spark, _fit(spark, d, site_terms())).drop("position")
 
 
 def growth_curve_covariate_fits(spark: SparkSession, d: str) -> DataFrame:
@@ -136,9 +174,9 @@ def growth_curve_covariate_fits(spark: SparkSession, d: str) -> DataFrame:
     language mixing; rows with an unknown covariate are left out."""
     data = model_data(spark, d)
     parts = []
-    for name, code in COVARIATE_CODES.items():
+    for name, code in covariate_codes().items():
         dd = data.withColumn("_cov", code).filter(c("_cov").isNotNull())
-        terms = BASE + [("trial_type", TT), (name, c("_cov")), (f"trial_type:{name}", TT * c("_cov"))]
+        terms = base_terms() + [("trial_type", _tt()), (name, c("_cov")), (f"trial_type:{name}", _tt() * c("_cov"))]
         fit = _fit(spark, d, terms, data=dd)
         parts.append(coefficient_frame(spark, fit).withColumn("covariate", F.lit(name)))
     out = parts[0]
@@ -151,8 +189,8 @@ def growth_curve_random_slope_fit(spark: SparkSession, d: str) -> DataFrame:
     """Models adding a per-child random condition effect (uncorrelated with
     the time terms), with convergence and singularity flags."""
     parts = []
-    for model, terms in (("type", TYPE_TERMS), ("site", SITE_TERMS)):
-        fit = _fit(spark, d, terms, random=RANDOM + [("trial_type", TT)])
+    for model, terms in (("type", type_terms()), ("site", site_terms())):
+        fit = _fit(spark, d, terms, random=random_terms() + [("trial_type", _tt())])
         coef = coefficient_frame(spark, fit).drop("ci_low", "ci_high")
         var = variance_frame(spark, fit).select(
             c("component").alias("term"), c("variance").alias("estimate"))
@@ -166,22 +204,15 @@ def growth_curve_random_slope_fit(spark: SparkSession, d: str) -> DataFrame:
     return out.select("model", "kind", "term", "estimate", "std_error", "df", "t", "p_value", "converged", "singular")
 
 
-LADDER = [("trial_type", TT), ("p1:trial_type", P1 * TT), ("p2:trial_type", P2 * TT),
-          ("testing_location", SITE), ("trial_type:testing_location", TT * SITE),
-          ("p1:testing_location", P1 * SITE), ("p2:testing_location", P2 * SITE)]
-
-
 def growth_curve_model_ladder(spark: SparkSession, d: str, alpha: float = 0.05) -> DataFrame:
     """Add terms in turn to the time-only model, keeping each one whose
     likelihood-ratio test against the current model has p < alpha; both
     models of every test use the same rows."""
     data = model_data(spark, d)
-    st_cache = {}
-    current = list(BASE)
+    current = base_terms()
     cur_fit = _fit(spark, d, current, data=data)
     rows = [(0, "(time only)", int(cur_fit.n_params), float(cur_fit.deviance), None, None, None, True)]
-    from eyeflow.functions.distributions import chi2_upper_p  # noqa: F401  (evaluated below on the frame)
-    for step, (name, col) in enumerate(LADDER, start=1):
+    for step, (name, col) in enumerate(ladder_terms(), start=1):
         cand = current + [(name, col)]
         f = _fit(spark, d, cand, data=data)
         chisq = float(max(cur_fit.deviance - f.deviance, 0.0))
@@ -191,7 +222,6 @@ def growth_curve_model_ladder(spark: SparkSession, d: str, alpha: float = 0.05)
         rows.append((step, name, int(f.n_params), float(f.deviance), chisq, dfc, float(p), bool(keep)))
         if keep:
             current, cur_fit = cand, f
-    del st_cache
     return spark.createDataFrame(rows, "step int, term string, n_params long, deviance double, chisq double, "
                                        "chi_df long, p_value double, kept boolean")
 
@@ -234,13 +264,14 @@ def growth_curve_predictions(spark: SparkSession, d: str) -> DataFrame:
     """Fitted proportion of each binned row: fixed part plus the child's
     conditional modes of the random intercept and time terms."""
     data = model_data(spark, d)
-    st = mixed.group_stats(data, "Prop", TYPE_TERMS, RANDOM, "study_id")
-    fit = mixed.fit_lmm(data, "Prop", TYPE_TERMS, RANDOM, "study_id", st=st)
+    terms, rnd = type_terms(), random_terms()
+    st = mixed.group_stats(data, "Prop", terms, rnd, "study_id")
+    fit = mixed.fit_lmm(data, "Prop", terms, rnd, "study_id", st=st)
     eff = mixed.group_effects_frame(st, fit, T.StringType()).withColumnRenamed("_g", "study_id")
     fixed_part = F.lit(0.0)
-    for (name, col), b in zip(TYPE_TERMS, fit.beta):
+    for (name, col), b in zip(terms, fit.beta):
         fixed_part = fixed_part + F.lit(float(b)) * col
-    rand = c("b0") + c("b1") * P1 + c("b2") * P2
+    rand = c("b0") + c("b1") * _p1() + c("b2") * _p2()
     out = data.join(eff, "study_id", "left")
     return out.select("trial_unique", "Time", "study_id", "trial_type", "Prop",
                       (fixed_part + F.coalesce(rand, F.lit(0.0))).alias("pred"))
@@ -258,7 +289,7 @@ def time_course_summary(spark: SparkSession, d: str) -> DataFrame:
 def model_report_table(spark: SparkSession, d: str) -> DataFrame:
     """Report table of the site model: fixed effects with rounded statistics
     and APA p-values, then the variance components."""
-    fit = _fit(spark, d, SITE_TERMS)
+    fit = _fit(spark, d, site_terms())
     coef = coefficient_frame(spark, fit)
     r2 = lambda x: F.bround(c(x), 2)
     fx = coef.select(
