@@ -26,19 +26,23 @@ def time_block(order_col, span) -> Column:
 def number_rows(df: DataFrame, by: list, order: list, block: Column, out: str = "rn") -> DataFrame:
     """0-based position of each row within ``by``, in ``order``.
 
-    ``block`` must be non-decreasing along ``order`` within a series, and the
-    ``by`` keys non-null.  Equivalent to ``row_number() - 1`` over
-    ``partitionBy(by).orderBy(order)``.
+    ``block`` must be non-decreasing along ``order`` within a series (a null
+    block sorts last).  Null ``by`` keys form their own series.  Equivalent
+    to ``row_number() - 1`` over ``partitionBy(by).orderBy(order)``.
     """
-    d = df.select("*", F.coalesce(block, F.lit(-1)).alias("_blk"))
+    d = df.select("*", F.coalesce(block, F.lit(2 ** 62)).alias("_blk"))
     w = Window.partitionBy(*by, "_blk").orderBy(*_cols(order))
     d = d.select("*", (F.row_number().over(w) - 1).alias("_local"))
     counts = d.groupBy(*by, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*by, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    counts = counts.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)], F.col("_blk").alias("_kb"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    cond = F.col("_blk") == F.col("_kb")
+    for i, k in enumerate(by):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
     out_col = (F.col("_off") + F.col("_local")).cast("long").alias(out)
     keep = [c for c in df.columns]
-    return d.join(counts, [*by, "_blk"]).select(*keep, out_col)
+    return d.join(counts, cond).select(*keep, out_col)
 
 
 def number_runs(df: DataFrame, by: list, order: list, value: str, block: Column,

@@ -61,8 +61,8 @@ def events_target_looking(spark: SparkSession, d: str) -> DataFrame:
 
 def lineitem_signal(lineitem: DataFrame) -> DataFrame:
     """Dense two-channel stand-in signal, one row per supplier, trial, time."""
-    li = lineitem.filter(F.col("l_suppkey").isNotNull())
-    order = [F.col(c) for c in ("l_shipdate", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity",
+    li = lineitem
+    order = [F.asc_nulls_last(c) for c in ("l_shipdate", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity",
                                 "l_extendedprice", "l_discount", "l_tax", "l_returnflag", "l_linestatus")]
     block = F.datediff(F.col("l_shipdate").cast("date"), F.lit("1970-01-01").cast("date"))
     li = number_rows(li, ["l_suppkey"], order, block, out="rn")
