@@ -25,18 +25,28 @@ def reduce_cells(cells: DataFrame, participant: str, item: str, value: str) -> d
     d = d.select(participant, mapping[F.col(item)].alias("_j"), F.col(value).cast("double").alias("_y"))
     per = d.groupBy(participant).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_sy"),
-        *[F.count_if(F.col("_j") == j).cast("double").alias(f"_c{j}") for j in range(k)])
-    cvec = [F.col(f"_c{j}") for j in range(k)] + [F.col("_n").cast("double"), F.col("_sy")]
+        F.array(*[F.max((F.col("_j") == j).cast("double")) for j in range(k)]).alias("_pres"))
     s = k + 2
-    outer = per.groupBy("_n").agg(*[F.sum(cvec[a] * cvec[b]).alias(f"o{a}_{b}") for a in range(s) for b in range(a, s)])
-    outer_rows = outer.collect()
     by_n = {}
-    for r in outer_rows:
-        Mx = np.zeros((s, s))
-        for a in range(s):
-            for b in range(a, s):
-                Mx[a, b] = Mx[b, a] = r[f"o{a}_{b}"] or 0.0
-        by_n[int(r["_n"])] = Mx
+    # Item rows of sum(c c') per n: summed over cells, so each cell adds its
+    # participant's presence vector; k + 2 sums per (n, item).
+    rows = d.join(per, participant).groupBy("_n", "_j").agg(
+        *[F.sum(F.col("_pres")[j]).alias(f"p{j}") for j in range(k)],
+        F.sum(F.col("_n").cast("double")).alias("pn"), F.sum("_sy").alias("psy")).collect()
+    for r in rows:
+        Mx = by_n.setdefault(int(r["_n"]), np.zeros((s, s)))
+        j = r["_j"]
+        for j2 in range(k):
+            Mx[j, j2] = r[f"p{j2}"] or 0.0
+        Mx[j, k] = Mx[k, j] = r["pn"] or 0.0
+        Mx[j, k + 1] = Mx[k + 1, j] = r["psy"] or 0.0
+    for r in per.groupBy("_n").agg(F.sum(F.col("_n").cast("double") ** 2).alias("nn"),
+                                   F.sum(F.col("_n") * F.col("_sy")).alias("nsy"),
+                                   F.sum(F.col("_sy") ** 2).alias("syy")).collect():
+        Mx = by_n.setdefault(int(r["_n"]), np.zeros((s, s)))
+        Mx[k, k] = r["nn"]
+        Mx[k, k + 1] = Mx[k + 1, k] = r["nsy"]
+        Mx[k + 1, k + 1] = r["syy"]
     glob = d.groupBy("_j").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sy")).collect()
     tot = d.agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sy"), F.sum(F.col("_y") * F.col("_y")).alias("syy"),
                 F.count_distinct(participant).alias("N")).collect()[0]
