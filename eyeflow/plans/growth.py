@@ -103,8 +103,11 @@ def coefficient_frame(spark, fit: mixed.LmmFit, z: float = 1.96) -> DataFrame:
     """One row per fixed term: estimate, std_error, Satterthwaite df, t,
     p_value and Wald interval."""
     se = np.sqrt(np.diag(fit.cov_beta))
-    rows = [(i + 1, n, float(fit.beta[i]), float(se[i]), float(fit.df[i]) if np.isfinite(fit.df[i]) else None)
-            for i, n in enumerate(fit.fixed_names)]
+
+    def num(x):
+        return float(x) if np.isfinite(x) else None
+
+    rows = [(i + 1, n, num(fit.beta[i]), num(se[i]), num(fit.df[i])) for i, n in enumerate(fit.fixed_names)]
     out = spark.createDataFrame(rows, "position int, term string, estimate double, std_error double, df double")
     out = out.withColumn("t", F.try_divide(c("estimate"), c("std_error")))
     out = out.withColumn("p_value", D.t_two_sided_p("t", "df"))
@@ -269,7 +272,7 @@ def growth_curve_predictions(spark: SparkSession, d: str) -> DataFrame:
     fit = mixed.fit_lmm(data, "Prop", terms, rnd, "study_id", st=st)
     eff = mixed.group_effects_frame(st, fit, T.StringType()).withColumnRenamed("_g", "study_id")
     fixed_part = F.lit(0.0)
-    for (name, col), b in zip(terms, fit.beta):
+    for (name, col), b in zip(terms, np.nan_to_num(fit.beta)):
         fixed_part = fixed_part + F.lit(float(b)) * col
     rand = c("b0") + c("b1") * _p1() + c("b2") * _p2()
     out = data.join(eff, "study_id", "left")
