@@ -11,7 +11,7 @@ matrix, whose size is fixed by the design, not by the data.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eyeflow.functions import distributions as D
 
@@ -83,8 +83,6 @@ def welch_t(df: DataFrame, value: str, group: str, g1: str, g2: str, by: list =
     g = g.withColumn("df", F.when(ok, F.try_divide((a + b) * (a + b),
                                                    a * a / (F.col("n1") - 1) + b * b / (F.col("n2") - 1))))
     g = g.withColumn("p_value", D.t_two_sided_p("t", "df"))
-    if len(by) == 0 and "n1" in g.columns:
-        pass
     return g.drop("_v1", "_v2").withColumn("n1", F.col("n1").cast("long")).withColumn("n2", F.col("n2").cast("long"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eyeflow.config import COVARIATES, DEFAULT
 from eyeflow.functions.columns import mean_sd_cell, part
-from eyeflow.operators import gaze, ingest, roster, stats
+from eyeflow.operators import gaze, roster, stats
 from eyeflow.plans.common import Looking, coded_site, kept_roster, panel, tracker_site
 from eyeflow.sources.tables import load
 
@@ -46,7 +46,7 @@ def gaze_panel(spark: SparkSession, d: str) -> DataFrame:
 def trackloss_report(spark: SparkSession, d: str) -> DataFrame:
     """Each child's lost share in the analysis window, before trial removal."""
     lk = Looking(spark, d, CFG)
-    r = gaze.participant_loss(lk.window, lk.spec.__class__(participant_cols=("testing_location",)))
+    r = gaze.participant_loss(lk.window, lk.spec)
     return r.select("study_id", "testing_location", "trackloss_for_participant", "trial_count")
 
 
