@@ -157,7 +157,7 @@ def data_dictionary_profile(spark: SparkSession, d: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).drop("_pos")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# DuckDB SQL (tables registered as views under their names)
 # stating exactly what the audit queries above return.
 
 AOI_RECTANGLE_CHECK_SQL = """

@@ -307,7 +307,7 @@ def roster_coverage(spark: SparkSession, d: str) -> DataFrame:
                     status.alias("status"))
 
 
-# Reference SQL (DuckDB dialect) of the exclusion tally.
+# DuckDB SQL stating exactly what the exclusion tally returns.
 EXCLUSION_TALLY_SQL = """
 WITH ex AS (
   SELECT 'Lakeside' AS testing_location, exclusion FROM tracker_roster WHERE keeper = 0 AND study_group = 'LexSwitch'
