@@ -14,7 +14,8 @@ def number_within(rows: DataFrame, key: str, order: str, blocks: int, name: str)
     the ranges before it (keys x blocks rows) join into one numbering.  ``rows``
     must be a written table, so that a repeated task sees the same rows.
     """
-    rows = rows.withColumn("_block", F.expr(f"cast({order} div {-(-(1 << 63) // blocks)}L as int)"))
+    width = (1 << 63) // blocks - (blocks == 1)
+    rows = rows.withColumn("_block", F.expr(f"cast({order} div {width}L as int)"))
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(key, "_block").agg(F.count("*").alias("_n"))
                .select(key, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
