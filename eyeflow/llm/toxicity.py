@@ -123,15 +123,20 @@ def fit_noisy_or(texts: list[str], labels: list[int], steps: int = 300, rate: fl
     return ToxicityModel({word: float(w) for word, w in zip(known, weights) if w > 0.05})
 
 
-def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                         max_docs: int = 8_000, seed: int = 7) -> ToxicityModel:
-    """Fit on about ``max_docs`` rows with a text and a 0/1 label, half of them toxic where there are enough."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    sizes = dict(rows.where("label in (0, 1)").groupBy("label").count().collect())
-    shares = {label: min(1.0, max_docs / 2 / n) for label, n in sizes.items()}
-    if not shares:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         label_col: str = "toxic", max_docs: int = 8_000, seed: int = 7) -> ToxicityModel:
+    """Fit on about ``max_docs`` documents with a 0/1 label, half of them toxic where there are enough.
+
+    ``labels`` holds ids and labels.  The sample is drawn from it, so only the
+    chosen documents' texts reach the driver.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    sizes = dict(known.groupBy("label").count().collect())
+    if not sizes:
         return ToxicityModel({})
-    sample = rows.where("label in (0, 1)").sampleBy("label", shares, seed).where("text is not null").toArrow()
+    chosen = known.sampleBy("label", {label: min(1.0, max_docs / 2 / n) for label, n in sizes.items()}, seed)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(chosen), "id").select("text", "label").toArrow()
     return fit_noisy_or(sample["text"].to_pylist(), sample["label"].to_pylist())
 
 
