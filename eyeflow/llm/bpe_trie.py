@@ -22,7 +22,7 @@ from eyeflow.llm.subwords import ChunkEncoder
 from eyeflow.llm.texts import slices
 
 _END = "end of word"
-_REMEMBERED = 2_000_000
+_REMEMBERED = 500_000
 
 
 class TrieModel:

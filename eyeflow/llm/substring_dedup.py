@@ -111,8 +111,31 @@ def _settle(hashes: np.ndarray, text: np.ndarray, marked: np.ndarray) -> tuple[n
             np.concatenate((marked[alone], np.ones(len(stands), bool))))
 
 
-def _answers(dealt: DataFrame, width: str, lonely: bool) -> DataFrame:
-    """(key, found): hashes asked for under a key that have a marked equal elsewhere, or with ``lonely`` those without."""
+def _by_bin(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """All rows of one bin after another."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and held[-1]["bin"] != row["bin"]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _gather(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct owners in order, where the values of each begin, and the values in that order."""
+    order = np.argsort(owner, kind="stable")
+    owners, starts = np.unique(owner[order], return_index=True)
+    return owners, starts, values[order]
+
+
+def _answers(dealt: DataFrame, bins: int, width: str, lonely: bool) -> DataFrame:
+    """(key, found): hashes asked for under a key that have a marked equal elsewhere, or with ``lonely`` those without.
+
+    Answers go back as packed arrays too, dealt by key, and become one row for each key.
+    """
 
     def answer(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         hashes = np.concatenate([np.frombuffer(row["hashes"], width) for row in rows])
@@ -127,25 +150,26 @@ def _answers(dealt: DataFrame, width: str, lonely: bool) -> DataFrame:
         group = np.cumsum(np.append(False, hashes[order][1:] != hashes[order][:-1]))
         elsewhere = np.bincount(group, marked[order])[group] > marked[order]
         told = order[(elsewhere != lonely) & asks[order]]
-        told = told[np.argsort(owner[told], kind="stable")]
-        starts = np.flatnonzero(np.diff(owner[told], prepend=-1))
-        found = [np.unique(part).tobytes() for part in np.split(hashes[told], starts[1:])] if len(told) else []
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(keys[owner[told][starts]]), pa.array(found, pa.binary())], names=["key", "found"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if held and held[-1]["bin"] != row["bin"]:
-                    yield from answer(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield from answer(held)
+        pairs = np.unique(np.stack((owner[told], hashes[told].astype(np.uint64).view(np.int64))), axis=1)
+        whose, found = keys[pairs[0]], pairs[1].view(np.uint64).astype(width)
+        homes, starts, at = _gather(whose % bins, np.arange(len(whose)))
+        if len(homes):
+            parts = np.split(at, starts[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(homes.astype(np.int32)), pa.array([whose[part].tobytes() for part in parts], pa.binary()),
+                 pa.array([found[part].tobytes() for part in parts], pa.binary())], names=["bin", "keys", "found"])
+
+    def merge(rows: list[dict]) -> pa.RecordBatch:
+        keys, starts, found = _gather(np.frombuffer(b"".join(row["keys"] for row in rows), np.int64),
+                                      np.frombuffer(b"".join(row["found"] for row in rows), width))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array([part.tobytes() for part in np.split(found, starts[1:])], pa.binary())], names=["key", "found"])
 
     asked = dealt.where("bin is not null").select("bin", "hashes", "marked", "runs", "keys", "asks")
-    return asked.repartition("bin").sortWithinPartitions("bin").mapInArrow(run, "key bigint, found binary")
+    told = (asked.repartition("bin").sortWithinPartitions("bin")
+            .mapInArrow(lambda batches: (out for rows in _by_bin(batches) for out in answer(rows)), "bin int, keys binary, found binary"))
+    return (told.repartition("bin").sortWithinPartitions("bin")
+            .mapInArrow(lambda batches: map(merge, _by_bin(batches)), "key bigint, found binary"))
 
 
 def _probe(texts: DataFrame, block: int, bins: int) -> DataFrame:
@@ -179,7 +203,7 @@ def _probe(texts: DataFrame, block: int, bins: int) -> DataFrame:
 def _suspects(words: Words, hits: list, spans: list, window: int, block: int) -> tuple[np.ndarray, ...]:
     """Full windows that hold a hit: hash, first word, text."""
     hashes, first, text = words.windows(block)
-    told = [(np.uint64(i) << np.uint64(32)) | np.frombuffer(b"".join(own), "<u4").astype(np.uint64)
+    told = [(np.uint64(i) << np.uint64(32)) | np.frombuffer(own, "<u4").astype(np.uint64)
             for i, own in enumerate(hits) if own]
     hit = np.zeros(len(words.hashes) + 1, np.int64)
     if told:
@@ -219,7 +243,7 @@ def _strip(window: int, block: int):
                 texts = part["text"].to_pylist()
                 words = Words(texts)
                 hashes, first, _ = _suspects(words, part["hits"].to_pylist(), part["spans"].to_pylist(), window, block)
-                lonely = np.frombuffer(b"".join(one for own in part["lonely"].to_pylist() for one in own or ()), "<u8")
+                lonely = np.frombuffer(b"".join(own or b"" for own in part["lonely"].to_pylist()), "<u8")
                 first = first[~np.isin(hashes, lonely)]
                 edge = np.zeros(len(words.hashes) + 1, np.int64)
                 np.add.at(edge, first, 1)
@@ -251,12 +275,12 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     key = F.xxhash64(text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     probed = work.save(_probe(texts, block, bins), "probes")
-    hits = _answers(probed, "<u4", lonely=False).groupBy("key").agg(F.collect_set("found").alias("hits"))
+    hits = _answers(probed, bins, "<u4", lonely=False).withColumnRenamed("found", "hits")
     spans = probed.where("spans is not null").groupBy("key").agg(F.collect_set("spans").alias("spans"))
     hits = work.save(hits.join(spans, "key", "full"), "hits")
     work.drop("probes")
     extended = _extend(texts.join(hits, "key"), window, block, bins)
-    lonely = _answers(extended, "<u8", lonely=True).groupBy("key").agg(F.collect_set("found").alias("lonely"))
+    lonely = _answers(extended, bins, "<u8", lonely=True).withColumnRenamed("found", "lonely")
     told = work.save(hits.join(lonely, "key", "left"), "told")
     rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), key.alias("key"), F.col(text_col).alias("text"))
     found = rows.join(told, "key", "left").select("row", _strip(window, block)("text", "hits", "spans", "lonely").alias("repeats"))

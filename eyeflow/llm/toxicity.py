@@ -82,7 +82,7 @@ def _telling(texts: list[str], labels: np.ndarray) -> list[str]:
     features = [np.array([names.setdefault(word[:n], len(names)) for word in ids], np.int64) for n in (None, *STEMS)]
     good = np.ones(len(names), bool)
     for context in (text_of, np.append(-1, words[:-1]) + 1):
-        hit, miss = (np.bincount(np.unique(np.concatenate([(f[words[side]] << 32) + context[side] for f in features])) >> 32,
+        hit, miss = (np.bincount(np.unique(np.concatenate([np.unique((f[words[side]] << 32) + context[side]) for f in features])) >> 32,
                                  minlength=len(names)) for side in (toxic, ~toxic))
         share, own = hit.sum() / max(1, hit.sum() + miss.sum()), hit / np.maximum(hit + miss, 1)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -124,7 +124,7 @@ def fit_noisy_or(texts: list[str], labels: list[int], steps: int = 300, rate: fl
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         label_col: str = "toxic", max_docs: int = 8_000, seed: int = 7) -> ToxicityModel:
+                         label_col: str = "toxic", max_docs: int = 5_000, seed: int = 7) -> ToxicityModel:
     """Fit on about ``max_docs`` documents with a 0/1 label, half of them toxic where there are enough.
 
     ``labels`` holds ids and labels.  The sample is drawn from it, so only the
