@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from eyeflow.config import DEFAULT, StudyConfig
 from eyeflow.functions.columns import part
 from eyeflow.operators import regions, roster as rosters
-from eyeflow.operators.sequence import number_runs, time_block
+from eyeflow.operators.sequence import number_rows, number_runs, time_block
 from eyeflow.sources.tables import frame_columns
 
 TRACKER_COLUMNS = ("study_id", "study_order", "trial_number", "trial_type", "target", "target_location",
@@ -69,12 +69,13 @@ def tracker_trials(samples: DataFrame, kept_ids: DataFrame, cfg: StudyConfig = D
         "gaze_point_x_adc_spx", "gaze_point_y_adc_spx", "validity_left", "validity_right",
         "pupil_left", "pupil_right")
     # Trial-level table: first sample and rank among the child's trials of the
-    # same type.  One row per trial, so the window here is small.
+    # same type, counted in blocks of trials.
     trials = rows.groupBy("recording_name", "study_id", "trial_number", "trial_type") \
                  .agg(F.min("recording_timestamp").alias("_t0"))
-    w = Window.partitionBy("study_id", "trial_type").orderBy("trial_number", "recording_name")
-    trials = trials.withColumn("trial_number_type", F.row_number().over(w).cast("int")) \
-                   .drop("study_id", "trial_type")
+    trials = number_rows(trials, ["study_id", "trial_type"], ["trial_number", "recording_name"],
+                         time_block("trial_number", 1000), out="_rank")
+    trials = trials.withColumn("trial_number_type", (F.col("_rank") + 1).cast("int")) \
+                   .drop("study_id", "trial_type", "_rank")
     return (rows.join(trials, ["recording_name", "trial_number"])
                 .withColumn("time_from_zero", F.col("recording_timestamp") - F.col("_t0"))
                 .drop("_t0"))

@@ -12,6 +12,7 @@ from eyeflow.config import DEFAULT
 from eyeflow.operators import regions
 from eyeflow.operators.ingest import trackloss_flag
 from eyeflow.sources.schemas import RAW_TABLES
+from eyeflow.plans.common import result_table, shared
 from eyeflow.sources.tables import frame_columns, load, split_by_rules
 
 CFG = DEFAULT
@@ -31,7 +32,7 @@ def tracker_rules() -> dict:
     """Row rules of the tracker export: what a well-formed row looks like."""
     c = F.col
     sample = c("studio_event").isNull()
-    valid = lambda v: c(v).between(0, 4)
+    valid = lambda v: c(v).between(0, 4)
     return {
         "recording_name": c("recording_name").rlike(r"^[^_]+_[^_]+_[^_]+$"),
         "recording_timestamp": c("recording_timestamp").between(0, c("recording_duration")),
@@ -49,10 +50,12 @@ def tracker_quarantine(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def tracker_export_audit(spark: SparkSession, d: str) -> DataFrame:
     """Per recording: rows, distinct rows, markers, lost samples, invalid
-    validity codes, timestamps beyond the recording and clip count."""
+    validity codes, timestamps beyond the recording and clip count.  Rows that
+    break a rule of the export also go to the table ``tracker_quarantine``."""
     s = load(spark, d, "gaze_samples")
+    shared(spark, d, "tracker_quarantine", lambda: tracker_quarantine(s)[1])
     sample = F.col("studio_event").isNull()
-    bad_v = lambda v: F.col(v).isNull() | ~F.col(v).between(0, 4)
+    bad_v = lambda v: F.col(v).isNull() | ~F.col(v).between(0, 4)
     ts = F.col("recording_timestamp")
     a = s.groupBy("recording_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~sample).alias("n_markers"),
@@ -74,7 +77,7 @@ def coded_log_audit(spark: SparkSession, d: str) -> DataFrame:
     frames = frame_columns(c)
     cells = F.array(*[F.col(x) for x in frames])
     packed = c.select("*", cells.alias("_cells"))
-    count_where = lambda pred: F.size(F.filter("_cells", pred))
+    count_where = lambda pred: F.size(F.filter("_cells", pred))
     a = packed.groupBy("sub_num").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("prescreen_notes") == "Equipment Malfunction").alias("n_malfunction"),
@@ -151,6 +154,7 @@ def _profile_table(spark: SparkSession, d: str, name: str, max_levels: int = 10)
                       "min_value", "max_value", "levels", "_pos")
 
 
+@result_table
 def data_dictionary_profile(spark: SparkSession, d: str) -> DataFrame:
     """Type, nulls, distinct values, range and levels of every raw column."""
     parts = [_profile_table(spark, d, t) for t in RAW_TABLES]

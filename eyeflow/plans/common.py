@@ -2,42 +2,54 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eyeflow.config import DEFAULT, GAZE_SPEC, StudyConfig
 from eyeflow.operators import gaze, ingest, roster
-from eyeflow.session import materialize
-from eyeflow.sources.tables import load
+from eyeflow.session import result_folder
+from eyeflow.sources.tables import load, write_table
+
+# Result tables of this application by folder, name and study settings; each is
+# written once and read by every later step.
+_WRITTEN: dict = {}
+
 
-# Cleaned intermediates shared by many reports, materialised once per
-# application and data folder (checkpointed to the cluster's checkpoint folder
-# when one is configured, persisted otherwise).
-_SHARED: dict = {}
+def shared(spark: SparkSession, d: str, name: str, build, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The table ``name`` of a data folder under the settings ``cfg``, written as Parquet when first asked for."""
+    key = (spark.sparkContext.applicationId, d.rstrip("/"), cfg, name)
+    if key not in _WRITTEN:
+        df = build()
+        run = hashlib.sha256(repr(key[:3]).encode()).hexdigest()[:16]
+        path = f"{result_folder(spark)}/tables-{run}/{name}"
+        write_table(df, path)
+        _WRITTEN[key] = path, df.schema
+    path, schema = _WRITTEN[key]
+    return spark.read.schema(schema).parquet(path)
 
 
-def shared(spark: SparkSession, d: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, d.rstrip("/"), name)
-    df = _SHARED.get(key)
-    if df is None:
-        df = materialize(build())
-        _SHARED[key] = df
-    return df
+def table_path(spark: SparkSession, d: str, name: str, cfg: StudyConfig = DEFAULT) -> str:
+    """Where this application wrote a table."""
+    return _WRITTEN[spark.sparkContext.applicationId, d.rstrip("/"), cfg, name][0]
 
 
-def release_shared() -> None:
-    """Drop the materialised intermediates of this process."""
-    for df in _SHARED.values():
-        df.unpersist()
-    _SHARED.clear()
+def result_table(job):
+    """Let a job of (spark, data folder) write its result as a table of its own name and return that."""
+    @wraps(job)
+    def run(spark: SparkSession, d: str) -> DataFrame:
+        return shared(spark, d, job.__name__, lambda: job(spark, d))
+    return run
 
 
 def tracker_site(spark: SparkSession, d: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Cleaned tracker samples (materialised, shared)."""
-    return shared(spark, d, "tracker_site", lambda: build_tracker_site(spark, d, cfg))
+    """Cleaned tracker samples (written once)."""
+    return shared(spark, d, "tracker_site", lambda: build_tracker_site(spark, d, cfg), cfg)
 
 
 def coded_site(spark: SparkSession, d: str) -> DataFrame:
-    """Cleaned hand-coded samples (materialised, shared)."""
+    """Cleaned hand-coded samples (written once)."""
     return shared(spark, d, "coded_site", lambda: build_coded_site(spark, d))
 
 
@@ -68,11 +80,11 @@ class Looking:
         self.spark, self.d, self.cfg, self.spec = spark, d, cfg, GAZE_SPEC
         self.panel = panel(spark, d, cfg)
         self.window = shared(spark, d, "window", lambda: gaze.in_window(
-            self.panel, self.spec, cfg.window_start_ms, cfg.window_end_ms))
-        self.trials = shared(spark, d, "trials", lambda: gaze.trial_loss(self.window, self.spec, cfg.max_trackloss))
+            self.panel, self.spec, cfg.window_start_ms, cfg.window_end_ms), cfg)
+        self.trials = shared(spark, d, "trials", lambda: gaze.trial_loss(self.window, self.spec, cfg.max_trackloss), cfg)
         self.counts = gaze.usable_counts(self.trials, self.spec, cfg.conditions, cfg.min_trials)
         self.clean = shared(spark, d, "clean", lambda: gaze.clean_panel(self.window, self.trials, self.counts,
-                                                                        self.spec))
+                                                                        self.spec), cfg)
 
     def proportions(self) -> DataFrame:
         return gaze.trial_proportions(self.clean, self.spec)

@@ -289,28 +289,41 @@ def time_course_summary(spark: SparkSession, d: str) -> DataFrame:
                     F.when(c("n") >= 2, c("_sd") / F.sqrt("n")).alias("se_prop"), "mean_pred")
 
 
-def model_report_table(spark: SparkSession, d: str) -> DataFrame:
-    """Report table of the site model: fixed effects with rounded statistics
-    and APA p-values, then the variance components."""
-    fit = _fit(spark, d, site_terms())
-    coef = coefficient_frame(spark, fit)
-    r2 = lambda x: F.bround(c(x), 2)
-    fx = coef.select(
-        "position", c("term").alias("label"), r2("estimate").alias("estimate"), r2("std_error").alias("std_error"),
-        r2("df").alias("df"), r2("t").alias("t"),
+REPORT_LABELS = {"(Intercept)": "Intercept", "p1": "Time (Linear)", "p2": "Time (Quadratic)", "trial_type": "Trial type",
+                 "testing_location": "Testing location"}
+
+
+def report_label(term: str) -> str:
+    """A model term as the report names it; an interaction starts with the testing location."""
+    parts = [REPORT_LABELS.get(part, part) for part in term.split(":")]
+    if len(parts) == 2:
+        parts.sort(key=lambda part: part != "Testing location")
+    return " x ".join(parts)
+
+
+def report_rows(spark: SparkSession, fit: mixed.LmmFit) -> DataFrame:
+    """Fixed effects with rounded statistics and formatted p-values, then the variance components."""
+    labels = F.create_map(*[F.lit(x) for term in fit.fixed_names for x in (term, report_label(term))])
+    fx = coefficient_frame(spark, fit).select(
+        "position", labels[c("term")].alias("label"),
+        *[F.bround(c(name), 2).alias(name) for name in ("estimate", "std_error", "df", "t")],
         F.concat(F.lit("["), fmt_fixed("ci_low", 2), F.lit(", "), fmt_fixed("ci_high", 2), F.lit("]")).alias("ci"),
         p_label("p_value").alias("p"))
-    nfix = len(fit.fixed_names)
-    var = variance_frame(spark, fit).withColumn("_i", F.monotonically_increasing_id())
-    rows = [(nfix + 1 + i, name) for i, name in enumerate(fit.random_names + ["Residual"])]
-    pos = spark.createDataFrame(rows, "position int, component string")
-    vr = var.join(pos, "component").select(
-        "position", c("component").alias("label"), c("variance").alias("estimate"),
+    rows = [(len(fit.fixed_names) + 1 + i, name, report_label(name))
+            for i, name in enumerate([*fit.random_names, "Residual"])]
+    places = spark.createDataFrame(rows, "position int, component string, label string")
+    vr = variance_frame(spark, fit).join(places, "component").select(
+        "position", "label", F.bround(c("variance"), 3).alias("estimate"),
         *[F.lit(None).cast("double").alias(x) for x in ("std_error", "df", "t")],
         F.lit(None).cast("string").alias("ci"), F.lit(None).cast("string").alias("p"))
     return fx.unionByName(vr)
 
 
+def model_report_table(spark: SparkSession, d: str) -> DataFrame:
+    """Report table of the growth-curve model with condition and site."""
+    return report_rows(spark, _fit(spark, d, site_terms()))
+
+
 def icc_reliability(spark: SparkSession, d: str) -> DataFrame:
     """ICC(3,k) of target looking across trial slots, overall and per
     condition, from a REML crossed random-effects fit."""
@@ -330,28 +343,19 @@ def icc_reliability(spark: SparkSession, d: str) -> DataFrame:
     return out.drop("_F")
 
 
-def smooth_curve(spark: SparkSession, d: str, span: float = 0.75) -> DataFrame:
-    """Locally weighted linear smooth (tricube kernel, ``span`` of the time
-    range) of target looking per 100 ms bin and of corrected pupil size per
-    100 ms, per condition, evaluated at the observed times.
+def smoothed(points: DataFrame, span: float = 0.75, step: float = 100.0) -> DataFrame:
+    """Smooth (measure, trial_type, x, y) rows; the x of all rows are multiples of ``step``.
 
-    Rows are first reduced to moments per (measure, condition, time); each
-    moment row is then sent to the evaluation times within the kernel's
-    half-width (a bounded band), so no all-pairs expansion of rows happens.
+    Rows are first reduced to sums per time; each of these is then sent to the
+    times within the kernel's half-width, however many steps that spans.
     """
-    gz = model_data(spark, d).select(F.lit("target_looking").alias("measure"), "trial_type",
-                                     c("Time").cast("double").alias("x"), c("Prop").alias("y"))
-    pu = preprocessed(spark, d).filter(c("pupil_baseline").isNotNull() & (c("time_from_zero") >= 0)) \
-        .select(F.lit("pupil_size").alias("measure"), "trial_type",
-                (100 * F.floor(c("time_from_zero") / 100)).cast("double").alias("x"), c("pupil_baseline").alias("y"))
-    mom = gz.unionByName(pu).groupBy("measure", "trial_type", "x").agg(
+    mom = points.groupBy("measure", "trial_type", "x").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("y").alias("sy"))
     rng = mom.groupBy("measure").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     mom = mom.join(F.broadcast(rng), "measure")
-    step = 100.0
     h = F.greatest(span * (c("hi") - c("lo")), F.lit(step))
-    kmax = 200
-    shifted = mom.select("*", F.explode(F.sequence(F.lit(-kmax), F.lit(kmax))).alias("_k")) \
+    reach = F.ceil(h / step)
+    shifted = mom.select("*", F.explode(F.sequence(-reach, reach)).alias("_k")) \
         .withColumn("x0", c("x") + c("_k") * step).filter(F.abs(c("x0") - c("x")) < h)
     u = F.abs(c("x0") - c("x")) / h
     w = F.pow(1 - F.pow(u, 3), 3)
@@ -365,3 +369,15 @@ def smooth_curve(spark: SparkSession, d: str, span: float = 0.75) -> DataFrame:
     out = s.join(obs, ["measure", "trial_type", "x0"])
     return out.select("measure", "trial_type", c("x0").cast("long").alias("time"), c("n").cast("long").alias("n"),
                       "mean", fitted.alias("smooth"))
+
+
+def smooth_curve(spark: SparkSession, d: str, span: float = 0.75) -> DataFrame:
+    """Locally weighted linear smooth (tricube kernel, ``span`` of the time
+    range) of target looking per 100 ms bin and of corrected pupil size per
+    100 ms, per condition, evaluated at the observed times."""
+    gz = model_data(spark, d).select(F.lit("target_looking").alias("measure"), "trial_type",
+                                     c("Time").cast("double").alias("x"), c("Prop").alias("y"))
+    pu = preprocessed(spark, d).filter(c("pupil_baseline").isNotNull() & (c("time_from_zero") >= 0)) \
+        .select(F.lit("pupil_size").alias("measure"), "trial_type",
+                (100 * F.floor(c("time_from_zero") / 100)).cast("double").alias("x"), c("pupil_baseline").alias("y"))
+    return smoothed(gz.unionByName(pu), span)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eyeflow.config import COVARIATES, DEFAULT
 from eyeflow.functions.columns import mean_sd_cell, part
 from eyeflow.operators import gaze, roster, stats
-from eyeflow.plans.common import Looking, coded_site, kept_roster, panel, tracker_site
+from eyeflow.plans.common import coded_site, kept_roster, Looking, panel, result_table, tracker_site
 from eyeflow.sources.tables import load
 
 CFG = DEFAULT
@@ -28,6 +28,7 @@ def load_coded_site(spark: SparkSession, d: str) -> DataFrame:
     return coded_site(spark, d)
 
 
+@result_table
 def prepare_rosters(spark: SparkSession, d: str) -> DataFrame:
     """Kept children of both sites with language dominance and covariates."""
     return kept_roster(spark, d, CFG)
@@ -38,11 +39,13 @@ def exclusion_tally(spark: SparkSession, d: str) -> DataFrame:
     return roster.exclusions(load(spark, d, "tracker_roster"), load(spark, d, "keeper_list"), CFG)
 
 
+@result_table
 def gaze_panel(spark: SparkSession, d: str) -> DataFrame:
     """Both sites' samples, noun-locked, with covariates and lost flags."""
     return panel(spark, d, CFG)
 
 
+@result_table
 def trackloss_report(spark: SparkSession, d: str) -> DataFrame:
     """Each child's lost share in the analysis window, before trial removal."""
     lk = Looking(spark, d, CFG)
@@ -57,6 +60,7 @@ def trial_trackloss(spark: SparkSession, d: str) -> DataFrame:
                             "share", "usable")
 
 
+@result_table
 def usable_trials(spark: SparkSession, d: str) -> DataFrame:
     """Usable trial counts per condition of children with enough usable
     trials in every condition."""
@@ -69,11 +73,13 @@ TRIAL_PROP_COLUMNS = ("study_id", "testing_location", "trial_unique", "trial_typ
     + COVARIATES
 
 
+@result_table
 def trial_window_proportions(spark: SparkSession, d: str) -> DataFrame:
     """Per usable trial and picture: looking counts and proportion transforms."""
     return Looking(spark, d, CFG).proportions().select(*TRIAL_PROP_COLUMNS)
 
 
+@result_table
 def participant_condition_means(spark: SparkSession, d: str) -> DataFrame:
     """Each child's mean target-looking proportion per condition."""
     m = Looking(spark, d, CFG).means()
@@ -234,6 +240,7 @@ BIN_COLUMNS = ("study_id", "testing_location", "trial_unique", "trial_type", "tr
     + COVARIATES
 
 
+@result_table
 def time_bin_sequence(spark: SparkSession, d: str) -> DataFrame:
     """100 ms bins per usable trial and picture with counts and transforms."""
     return Looking(spark, d, CFG).bins().select(*BIN_COLUMNS)

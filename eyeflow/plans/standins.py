@@ -69,8 +69,9 @@ def lineitem_signal(lineitem: DataFrame) -> DataFrame:
     return li.select(
         F.col("l_suppkey").alias("participant"), (F.floor(F.col("rn") / 50) + 1).cast("long").alias("trial"),
         (50 * (F.col("rn") % 50) - 200).cast("long").alias("time"),
-        F.when(F.col("l_partkey") % 11 != 0, 3 + F.col("l_quantity") / 50).alias("left"),
-        F.when(F.col("l_partkey") % 13 != 0, 3 + F.col("l_quantity") / 55 + F.col("l_discount")).alias("right"))
+        F.when(F.col("l_partkey") % 11 == 0, None).otherwise(3 + F.col("l_quantity") / 50).alias("left"),
+        F.when(F.col("l_partkey") % 13 == 0, None)
+        .otherwise(3 + F.col("l_quantity") / 55 + F.col("l_discount")).alias("right"))
 
 
 def lineitem_pupil_signal(spark: SparkSession, d: str) -> DataFrame:

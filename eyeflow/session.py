@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +57,20 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def result_folder(spark: SparkSession) -> str:
+    """Where jobs write their result tables.
+
+    ``spark.eyeflow.output.dir`` names the folder; without it tables go below
+    the shared checkpoint folder.  A local session with neither gets a
+    temporary folder; a cluster must name one.
+    """
+    base = spark.conf.get("spark.eyeflow.output.dir", None) or checkpoint_dir(spark)
+    if base:
+        return base.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.eyeflow.output.dir or spark.checkpoint.dir to a folder that all executors share")
+    base = tempfile.mkdtemp(prefix="eyeflow-")
+    spark.conf.set("spark.eyeflow.output.dir", base)
+    return base

@@ -5,10 +5,11 @@ across files and rows of a recording can arrive late.  A file-source stream
 with the declared schema picks new files up; each micro-batch
 
 1. appends its rows to a raw store, one folder per batch id (overwritten if
-   the batch is replayed after a restart, so a replay never doubles rows);
+   the batch is replayed after a restart, so a replay never doubles rows) and,
+   within it, one per bucket of children;
 2. finds the children whose recordings it touched and rebuilds their cleaned
-   samples from every raw row stored for them (repeats dropped, trials
-   renumbered, times re-zeroed);
+   samples from every raw row stored in their buckets (rows repeated within
+   or across batches count once, trials renumbered, times re-zeroed);
 3. replaces exactly those children's partitions of the cleaned table
    (dynamic partition overwrite), leaving all others untouched.
 
@@ -19,7 +20,7 @@ the table equals the batch loader's output on the whole export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from eyeflow.config import DEFAULT, StudyConfig
 from eyeflow.functions.columns import part
@@ -27,9 +28,21 @@ from eyeflow.operators import ingest
 from eyeflow.sources.schemas import GAZE_SAMPLES
 
 
+_STORED = T.StructType([*GAZE_SAMPLES.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+#: Folders that children's raw rows are dealt to within a batch.
+BUCKETS = 64
+
+
+def _bucket(study_id) -> Column:
+    return F.pmod(F.xxhash64(study_id), F.lit(BUCKETS)).cast("int")
+
+
 def _rebuild(spark: SparkSession, raw_dir: str, out_dir: str, ids: DataFrame, roster: DataFrame,
              pairs: DataFrame, aois: DataFrame, cfg: StudyConfig) -> None:
-    raw = spark.read.schema(GAZE_SAMPLES).parquet(raw_dir)
+    touched = [r[0] for r in ids.select(_bucket("study_id")).distinct().collect()]
+    stored = spark.read.schema(_STORED).parquet(raw_dir).filter(F.col("bucket").isin(touched))
+    # Without the store's own columns, equal rows of different batches are repeats.
+    raw = stored.select(*GAZE_SAMPLES.fieldNames())
     raw = raw.withColumn("_sid", part("recording_name", "_", 1)).join(
         ids.select(F.col("study_id").alias("_sid")), "_sid", "left_semi").drop("_sid")
     clean = ingest.load_tracker_site(raw, roster, pairs, aois, cfg)
@@ -50,7 +63,8 @@ def start_ingest(spark: SparkSession, source_dir: str, state_dir: str, out_dir:
               .parquet(source_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{raw_dir}/batch_id={batch_id}")
+        rows = batch.withColumn("bucket", _bucket(part("recording_name", "_", 1)))
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{raw_dir}/batch_id={batch_id}")
         ids = spark.read.parquet(f"{raw_dir}/batch_id={batch_id}") \
             .select(part("recording_name", "_", 1).alias("study_id")).filter(F.col("study_id").isNotNull()).distinct()
         _rebuild(spark, raw_dir, out_dir, ids, roster, pairs, aois, cfg)

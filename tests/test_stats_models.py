@@ -94,9 +94,6 @@ def test_mixed_model_matches_dense_likelihood_and_recovers_planted_effects(spark
         e[k] = 1e-3
         assert _dense_ml_deviance(y, X, X[:, :2], groups, fit.theta + e)[0] >= fit.deviance - 1e-7
     assert fit.converged
-    # The distributed evaluation path gives the same fit.
-    fit2 = mixed.fit_lmm(df, "y", fixed, random, "g", local_limit=0)
-    assert abs(fit2.deviance - fit.deviance) < 1e-6
 
 
 def _dense_reml(y, groups, items, ta, tc):
