@@ -21,7 +21,7 @@ _UNUSUAL = r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f
 #: Latin letters beyond ASCII; composed already, and letters to every regex library.
 _LATIN = r"\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 #: Chunks kept by a worker, about 200 bytes each; beyond that it starts anew.
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 1_000_000
 
 #: Byte-level tokenizers write bytes as characters: visible ones as themselves, the others from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]

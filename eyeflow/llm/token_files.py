@@ -24,15 +24,22 @@ from eyeflow.llm.texts import slices
 
 _SCHEMA = "part int, before bigint, bits int, doc_ids array<bigint>, ends array<bigint>, payload binary"
 
+#: Widths that numpy has a type for are packed by it, into the same bytes.
+_WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
+
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Write each id in ``bits`` bits, lowest bit first."""
+    if bits in _WHOLE:
+        return ids.astype(_WHOLE[bits]).tobytes()
     spread = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(spread, bitorder="little").tobytes()
 
 
 def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a packed run, without touching the others."""
+    if bits in _WHOLE:
+        return np.frombuffer(payload, _WHOLE[bits], stop - start, start * bits // 8).astype("<u4")
     first = start * bits // 8
     part = np.frombuffer(payload, np.uint8)[first:-(-stop * bits // 8)]
     skip = start * bits - first * 8
