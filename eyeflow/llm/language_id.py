@@ -8,9 +8,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eyeflow.llm.texts import slices
+from eyeflow.llm.texts import bound_batches, slices
 
 UNKNOWN = "und"
 #: n-grams of one to this many characters, hashed into 2**BITS features.
@@ -77,6 +77,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     Counting runs on the executors; the driver gets one row per language and
     n-gram feature.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
     share = min(1.0, max_docs / max(1, rows.count()))
     rows = rows.where("text is not null") if share == 1 else rows.sample(share, seed).where("text is not null")
@@ -119,9 +120,9 @@ def language(text: Column, model: LanguageModel) -> Column:
     probability of the chosen language; on equal scores the first language in
     alphabetical order wins.
     """
-    from pyspark.sql import SparkSession
-
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+    spark = SparkSession.getActiveSession()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from eyeflow.llm.numbering import number_within, row_address
 from eyeflow.llm.subwords import chunk_encoder
-from eyeflow.llm.texts import slices
+from eyeflow.llm.texts import bound_batches, slices
 from eyeflow.llm.workspace import Workspace
 
 
@@ -98,6 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 0, capaci
     null and empty texts consist of it alone.  Rows with null or repeated ids
     are packed like any other; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     pieces = work.save(_pieces(rows, tokenizer_json, end_id, capacity).withColumn("_row", row_address(1)), "pieces")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from eyeflow.llm.components import connected_components
 from eyeflow.llm.grouping import block_pairs, bounds, whole_groups
-from eyeflow.llm.texts import slices
+from eyeflow.llm.texts import bound_batches, slices
 from eyeflow.llm.workspace import Workspace
 
 HASH_SEED = 42
@@ -154,6 +154,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     fingerprint zero.  Rows with a null id keep it and get the group's smallest
     known id, or null when there is none.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession)
     marked = work.save(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")), "prints")
     classes = marked.groupBy("fp").agg(F.min("id").alias("first"))

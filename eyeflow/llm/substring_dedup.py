@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from eyeflow.llm.texts import slices
+from eyeflow.llm.texts import bound_batches, slices
 from eyeflow.llm.workspace import Workspace
 
 _BYTE, _WORD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -271,6 +271,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     An input column named repeats is replaced.
     """
     spark, work = docs.sparkSession, Workspace(docs.sparkSession)
+    bound_batches(spark)
     block, bins = (window + 1) // 2, int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))

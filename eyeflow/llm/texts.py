@@ -7,8 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand columns to Python in batches of a few megabytes, from now on in this session.
+
+    By default a batch holds up to 64 MB.  Spark keeps several copies of it
+    outside the heap for every running task, which small executors cannot afford.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def slices(batch: pa.RecordBatch | pa.Array, texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eyeflow.llm.texts import slices
+from eyeflow.llm.texts import bound_batches, slices
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -147,7 +147,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     texts get the rate of unexplained labels.  ``sentences`` lists start, end
     (characters) and score of the sentences more likely toxic than not.
     """
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+    spark = SparkSession.getActiveSession()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     @F.arrow_udf("score double, sentences array<struct<start:int,end:int,score:double>>")
