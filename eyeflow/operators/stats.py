@@ -266,6 +266,28 @@ def simple_regression(df: DataFrame, y: str, x: str, by: list) -> DataFrame:
     return g.drop("_sxx", "_syy", "_sxy", "_mx", "_my")
 
 
+def trend_bands(df: DataFrame, y: str, x: str, by: list, conf: float = 0.95) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` per group at each x found in it,
+    with the confidence interval of the mean there: n, fit, ci_low, ci_high.
+    All three are null where x is constant, the interval also when n < 3."""
+    d = df.filter(F.col(y).isNotNull() & F.col(x).isNotNull())
+    g = d.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
+        F.regr_sxy(y, x).alias("_sxy"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
+        (F.min(x) < F.max(x)).alias("_varies"))
+    slope = F.col("_sxy") / F.col("_sxx")
+    g = g.withColumn("_slope", F.when(F.col("_varies"), slope))
+    rss = F.greatest(F.col("_syy") - F.col("_slope") * F.col("_sxy"), F.lit(0.0))
+    ok = F.col("_varies") & (F.col("n") >= 3)
+    g = g.withColumn("_s", F.when(ok, F.sqrt(rss / (F.col("n") - 2))))
+    g = g.withColumn("_q", F.when(ok, D.t_quantile(F.lit(0.5 + conf / 2), F.col("n") - 2)))
+    off = F.col(x) - F.col("_mx")
+    half = F.col("_q") * F.col("_s") * F.sqrt(1 / F.col("n") + off * off / F.col("_sxx"))
+    out = d.select(*by, x).distinct().join(g, list(by)).withColumn("fit", F.col("_my") + F.col("_slope") * off)
+    return out.select(*by, x, "n", "fit", F.when(ok, F.col("fit") - half).alias("ci_low"),
+                      F.when(ok, F.col("fit") + half).alias("ci_high"))
+
+
 def box_stats(df: DataFrame, value: str, by: list, id_col: str) -> DataFrame:
     """Box-plot statistics per group (quartiles by linear interpolation between
     order statistics, 1.5 IQR whiskers at the most extreme values inside the

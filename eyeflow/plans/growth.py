@@ -10,6 +10,8 @@ likelihood (``operators.mixed``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -188,6 +190,55 @@ def growth_curve_covariate_fits(spark: SparkSession, d: str) -> DataFrame:
     return out.select("covariate", "term", "estimate", "std_error", "df", "t", "p_value")
 
 
+def nested_rows(spark: SparkSession, fit: mixed.LmmFit, before: mixed.LmmFit | None = None) -> DataFrame:
+    """Fixed effects of a fit, its size and likelihood, and the likelihood-ratio
+    test against ``before``, a smaller model of the same rows."""
+    added = fit.n_params - before.n_params if before else 0
+    gain = max(before.deviance - fit.deviance, 0.0) if added else None
+    out = coefficient_frame(spark, fit).select(
+        "term", "estimate", "std_error", "df", "t", "p_value", F.lit(fit.n).cast("long").alias("n_rows"),
+        F.lit(fit.n_params).cast("long").alias("n_params"), F.lit(fit.log_lik).alias("log_lik"),
+        F.lit(gain).cast("double").alias("chisq"), F.lit(added or None).cast("long").alias("chi_df"))
+    return out.withColumn("chi_p_value", D.chi2_upper_p("chisq", "chi_df"))
+
+
+def growth_curve_dominance_fits(spark: SparkSession, d: str) -> DataFrame:
+    """Does testing in the dominant language matter beyond condition and site?
+    The site model grown by dominance and its interaction with condition, and
+    the site model of children tested in their dominant language."""
+    dom = covariate_codes()["study_lang_dom"]
+    data = model_data(spark, d).filter(dom.isNotNull())
+    level = site_terms() + [("study_lang_dom", dom)]
+    by_type = level + [("trial_type:study_lang_dom", _tt() * dom)]
+    parts, before = [], None
+    for model, terms in (("site", site_terms()), ("site_dom", level), ("site_dom_type", by_type)):
+        fit = _fit(spark, d, terms, data=data)
+        parts.append(nested_rows(spark, fit, before).select(F.lit(model).alias("model"), "*"))
+        before = fit
+    alone = _fit(spark, d, site_terms(), data=data.filter(c("study_lang_dom") == "dom"))
+    parts.append(nested_rows(spark, alone).select(F.lit("dom_only").alias("model"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def growth_curve_covariate_time_fits(spark: SparkSession, d: str) -> DataFrame:
+    """Does a covariate change how looking develops?  Per covariate, the
+    condition model grown by its level, then by its linear and quadratic time
+    terms, on the rows that have the covariate."""
+    parts = []
+    for name in ("edu_years", "vocab_total", "lang_mix"):
+        cov = covariate_codes()[name]
+        data = model_data(spark, d).filter(cov.isNotNull())
+        terms, before = base_terms() + [("trial_type", _tt())], None
+        for model, more in (("type", []), ("level", [(name, cov), (f"trial_type:{name}", _tt() * cov)]),
+                            ("linear", [(f"p1:{name}", _p1() * cov)]), ("quadratic", [(f"p2:{name}", _p2() * cov)])):
+            terms = terms + more
+            fit = _fit(spark, d, terms, data=data)
+            parts.append(nested_rows(spark, fit, before)
+                         .select(F.lit(name).alias("covariate"), F.lit(model).alias("model"), "*"))
+            before = fit
+    return reduce(DataFrame.unionByName, parts)
+
+
 def growth_curve_random_slope_fit(spark: SparkSession, d: str) -> DataFrame:
     """Models adding a per-child random condition effect (uncorrelated with
     the time terms), with convergence and singularity flags."""

@@ -287,6 +287,15 @@ def condition_difference_trend(spark: SparkSession, d: str) -> DataFrame:
     return r.select("covariate", "n", "intercept", "slope", "slope_se", "r_squared")
 
 
+def looking_covariate_trends(spark: SparkSession, d: str) -> DataFrame:
+    """Target looking against each covariate per condition and site: fitted
+    line and 95 % band at every value found."""
+    long = _means(spark, d).select("trial_type", "testing_location", "Prop", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("covariate"), F.col(v).cast("int").alias("x"))
+        for v in ("edu_years", "vocab_total", "lang_mix")])))
+    return stats.trend_bands(long, "Prop", "x", ["covariate", "trial_type", "testing_location"])
+
+
 def roster_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Rosters matched against gaze data at both sites."""
     tr = load(spark, d, "tracker_roster")
