@@ -3,15 +3,18 @@
 Each tree splits the vectors again and again near the median of a random
 projection.  Vectors close to the cut go to both sides, so near neighbours
 seldom part, and the trees differ, so a pair lost in one is found in another.
-The upper levels of every tree are fitted on a bounded sample and send all
-vectors to cells; a task goes on splitting its cells down to leaves and compares
-within them.  Pairs that reach the threshold are united; links are then counted
-within each group, block by block, so pairs are never written out.
+All vectors go down the trees in rounds: every cell above a fixed number of rows is
+split again by cuts fitted on a sample of it.  A task then takes one cell at a
+time, splits it down to leaves and compares within them.  Pairs that reach the
+threshold are united.
+Links are then counted within each group, block by block, so pairs are never
+written out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,36 +28,44 @@ TREES = 5
 #: Share of a node's vectors, around the median, that goes to both sides.
 SPILL = 0.2
 LEAF_ROWS = 1_000
-#: Vectors that the upper levels are fitted on, and how many of these a cell holds at least.
-SAMPLE_ROWS, CELL_SAMPLE = 20_000, 2_000
+#: Most vectors of a cell, and how many of them are sampled to fit cuts; a larger cell is fitted on SAMPLE_ROWS at most.
+CELL_ROWS, CELL_SAMPLE, SAMPLE_ROWS = 4_000, 800, 20_000
 #: Side of the square blocks in which links within a group are counted.
 BLOCK_ROWS = 2_000
 
 
-def _cut(values: np.ndarray) -> tuple[float, float]:
-    """Projections between these two go to both sides."""
-    low, high = np.quantile(values, (0.5 - SPILL / 2, 0.5 + SPILL / 2))
-    return float(low), float(high)
+@lru_cache(maxsize=4_096)
+def _direction(seed: tuple[int, ...], cell: int, length: int) -> np.ndarray:
+    return np.random.default_rng([*seed, cell]).standard_normal(length).astype(np.float32)
 
 
-def _grow(vectors: np.ndarray, rng: np.random.Generator) -> list | None:
-    """Upper levels of a tree: [direction, low, high, left, right], or None for a cell."""
-    if len(vectors) <= CELL_SAMPLE:
-        return None
-    direction = rng.standard_normal(vectors.shape[1]).astype(np.float32)
-    along = vectors @ direction
-    low, high = _cut(along)
-    return [direction, low, high, _grow(vectors[along <= high], rng), _grow(vectors[along >= low], rng)]
+def _places(units: np.ndarray, ties: np.ndarray, seed: tuple[int, ...], cell: int) -> np.ndarray:
+    """Order of vectors along the cell's direction."""
+    along = units @ _direction(seed, cell, units.shape[1])
+    # Rounding keeps equal directions together, whatever batch they are multiplied in.
+    return np.rint(along * 2.0 ** 16).astype(np.int64) << 32
 
 
-def _cells(node: list | None, vectors: np.ndarray, rows: np.ndarray, cell: int) -> Iterator[tuple[int, np.ndarray]]:
-    if node is None:
+def _grow(units: np.ndarray, ties: np.ndarray, seed: tuple[int, ...], cell: int) -> Iterator[tuple[int, int, int]]:
+    """(cell, low, high) of each split of a cell's sample; places between low and high go to both sides."""
+    places = _places(units, ties, seed, cell)
+    ordered = np.sort(places)
+    low, high = (int(ordered[int(len(ordered) * (0.5 + side * SPILL / 2))]) for side in (-1, 1))
+    yield cell, low, high
+    for child, rows in ((2 * cell, places <= high), (2 * cell + 1, places >= low)):
+        if 0.9 * CELL_SAMPLE < rows.sum() < len(rows):
+            yield from _grow(units[rows], ties[rows], seed, child)
+
+
+def _descend(cuts: dict[int, tuple[int, int]], units: np.ndarray, ties: np.ndarray, rows: np.ndarray,
+             seed: tuple[int, ...], cell: int) -> Iterator[tuple[int, np.ndarray]]:
+    if cell not in cuts:
         yield cell, rows
-        return
-    direction, low, high, left, right = node
-    along = vectors[rows] @ direction
-    yield from _cells(left, vectors, rows[along <= high], 2 * cell)
-    yield from _cells(right, vectors, rows[along >= low], 2 * cell + 1)
+    elif len(rows):
+        low, high = cuts[cell]
+        places = _places(units[rows], ties[rows], seed, cell)
+        yield from _descend(cuts, units, ties, rows[places <= high], seed, 2 * cell)
+        yield from _descend(cuts, units, ties, rows[places >= low], seed, 2 * cell + 1)
 
 
 def _leaves(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
@@ -79,25 +90,57 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _to_cells(vectors: DataFrame, forest: list) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+def _fit_cuts(sample: DataFrame, seed: tuple[int, ...]) -> dict[int, tuple[int, int]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            at, ties = bounds(table["cell"].to_numpy()), table["tie"].to_numpy()
+            for start, stop in zip(at[:-1], at[1:]):
+                units = _unit(_matrix(table["vector"].slice(start, stop - start))).astype(np.float32)
+                cuts = np.array(list(_grow(units, ties[start:stop], seed, table["cell"][start].as_py())), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in cuts.T], names=["cell", "low", "high"])
+
+    found = sample.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "cell bigint, low bigint, high bigint")
+    return {cell: (low, high) for cell, low, high in found.collect()}
+
+
+def _split(cells: DataFrame, cuts: dict[int, tuple[int, int]], seed: tuple[int, ...]) -> DataFrame:
+    shared = cells.sparkSession.sparkContext.broadcast(cuts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            units = _unit(_matrix(batch["vector"])).astype(np.float32)
-            for number, tree in enumerate(shared.value):
-                for cell, rows in _cells(tree, units, np.arange(len(batch)), 1):
+            units, ties = _unit(_matrix(batch["vector"])).astype(np.float32), batch["tie"].to_numpy()
+            from_cell = batch["cell"].to_numpy()
+            for one in np.unique(from_cell).tolist():
+                for cell, rows in _descend(shared.value, units, ties, np.flatnonzero(from_cell == one), seed, one):
                     if len(rows):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(rows), cell * len(shared.value) + number, np.int64)),
+                            [pa.array(np.full(len(rows), cell, np.int64)),
                              *(batch[name].take(pa.array(rows)) for name in ("id", "vector"))], names=["cell", "id", "vector"])
 
-    return vectors.mapInArrow(run, "cell bigint, id bigint, vector array<double>")
+    return cells.mapInArrow(run, "cell bigint, id bigint, vector array<double>")
+
 
+def _to_cells(vectors: DataFrame, work: Workspace, name: str, seed: tuple[int, ...]) -> tuple[DataFrame, list[str]]:
+    """(cell, id, vector) with every vector in each of TREES trees and at most CELL_ROWS in a cell, and the tables behind it."""
+    # The children of a cell are 2 * cell and 2 * cell + 1, so trees that start side by side share no number.
+    level = vectors.select(F.explode(F.array(*(F.lit(tree).cast("bigint") for tree in range(TREES, 2 * TREES)))).alias("cell"), "id", "vector")
+    done, tables = None, []
+    while True:
+        large = work.save(level.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > CELL_ROWS), f"{name}-large-{len(tables)}")
+        small = level.join(F.broadcast(large), "cell", "left_anti")
+        done = small if done is None else done.union(small)
+        if large.isEmpty():
+            return done, tables
+        rest = level.join(F.broadcast(large), "cell").withColumn("tie", F.expr("xxhash64(vector) & 4294967295L"))
+        share = F.least(F.lit(CELL_SAMPLE / CELL_ROWS), SAMPLE_ROWS / F.col("n"))
+        cuts = _fit_cuts(rest.where(F.rand(len(tables)) < share).select("cell", "tie", "vector"), seed)
+        tables.append(f"{name}-{len(tables)}")
+        level = work.save(_split(rest.select("cell", "id", "tie", "vector"), cuts, seed), tables[-1])
 
-def _join_leaves(cells: DataFrame, threshold: float) -> DataFrame:
+
+def _join_leaves(cells: DataFrame, threshold: float, seed: tuple[int, ...]) -> DataFrame:
     """For each leaf, pairs that connect what the threshold links: fewer than it has vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,16 +149,29 @@ def _join_leaves(cells: DataFrame, threshold: float) -> DataFrame:
             for start, stop in zip(at[:-1], at[1:]):
                 own = ids[start:stop]
                 units = _unit(_matrix(table["vector"].slice(start, stop - start)))
-                rng = np.random.default_rng(int(table["cell"][start].as_py()))
+                rng = np.random.default_rng([*seed, table["cell"][start].as_py()])
                 for leaf in _leaves(units.astype(np.float32), np.arange(len(own)), rng):
                     near = units[leaf] @ units[leaf].T >= threshold
+                    linked = np.flatnonzero(near.sum(axis=1) > 1)
+                    leaf, near = leaf[linked], near[np.ix_(linked, linked)]
                     root = local_roots(near)
                     moved = np.flatnonzero(root != np.arange(len(leaf)))
                     if len(moved):
                         yield pa.RecordBatch.from_arrays([pa.array(own[leaf[moved]]), pa.array(own[leaf[root[moved]]])],
                                                          names=["a", "b"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a bigint, b bigint")
+    # A fixed count: few bytes here mean much work, and Spark would merge partitions by their bytes.
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(run, "a bigint, b bigint")
+
+
+def _group(vectors: DataFrame, work: Workspace, name: str, threshold: float, seed: int) -> DataFrame:
+    """(id, root) of linked vectors of one length."""
+    cells, tables = _to_cells(vectors.select("id", "vector"), work, f"{name}-cells", (seed,))
+    edges = work.save(_join_leaves(cells, threshold, (seed,)), f"{name}-edges")
+    for table in tables:
+        work.drop(table)
+    return connected_components(edges, work, f"{name}-groups").toDF("id", "root")
 
 
 def _count_links(members: DataFrame, work: Workspace, threshold: float) -> DataFrame:
@@ -165,18 +221,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                     "and exists(vector, x -> x <> 0)")
     classes = work.save(rows.where(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                         .select(F.col("first").alias("id"), "copies", "vector"), "classes")
-    edges = None
+    roots = spark.createDataFrame([], "id bigint, root bigint")
     for (length,) in classes.select(F.size("vector")).distinct().collect():
-        same = classes.where(F.size("vector") == length)
-        share = min(1.0, SAMPLE_ROWS / max(1, same.count()))
-        sample = same.sample(share, seed).select("vector").toArrow()["vector"]
-        units = _unit(_matrix(sample)).astype(np.float32) if len(sample) else np.zeros((0, length), np.float32)
-        forest = [_grow(units, np.random.default_rng([seed, tree])) for tree in range(TREES)]
-        found = _join_leaves(_to_cells(same.select("id", "vector"), forest), threshold)
-        edges = found if edges is None else edges.union(found)
-    if edges is None:
-        edges = spark.createDataFrame([], "a bigint, b bigint")
-    roots = connected_components(edges, work, "groups").toDF("id", "root")
+        roots = roots.union(_group(classes.where(F.size("vector") == length), work, f"length-{length}", threshold, seed))
     links = _count_links(classes.join(roots, "id"), work, threshold)
     placed = (classes.join(roots, "id", "left").join(links, "id", "left")
               .select("vector", F.coalesce("root", "id").alias("component_id"),

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from eyeflow.llm.code_search import nearest_codes, sign_code
 from eyeflow.llm.components import local_roots
-from eyeflow.llm.embedding_dedup import near_duplicate_vectors
+from eyeflow.llm.embedding_dedup import CELL_ROWS, _to_cells, near_duplicate_vectors
 from eyeflow.llm.simhash import link_fingerprints, simhash, simhash_groups
 from eyeflow.llm.substring_dedup import remove_repeated_passages
 from eyeflow.llm.workspace import Workspace
@@ -94,6 +95,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def vector_table(vectors):
+    """Rows (vec_id, embedding) of a matrix."""
+    flat = pa.array(np.ascontiguousarray(vectors, np.float64).ravel())
+    return pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.ListArray.from_arrays(
+        pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]), flat)})
+
+
+def test_cells_of_a_large_table_are_bounded(spark):
+    vectors = spark.createDataFrame(vector_table(np.random.default_rng(9).standard_normal((70_000, 4)))).toDF("id", "vector")
+    cells, _ = _to_cells(vectors, Workspace(spark), "cells", (1, 0))
+    sizes = [r["count"] for r in cells.groupBy("cell").count().collect()]
+    assert max(sizes) <= CELL_ROWS
+    assert cells.select("id").distinct().count() == 70_000
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     codes = rng.integers(-(1 << 63), (1 << 63) - 1, 500)
