@@ -40,10 +40,10 @@ def _direction(seed: tuple[int, ...], cell: int, length: int) -> np.ndarray:
 
 
 def _places(units: np.ndarray, ties: np.ndarray, seed: tuple[int, ...], cell: int) -> np.ndarray:
-    """Order of vectors along the cell's direction."""
+    """Order of vectors along the cell's direction; those at one point are ordered by ``ties`` (32 bits)."""
     along = units @ _direction(seed, cell, units.shape[1])
     # Rounding keeps equal directions together, whatever batch they are multiplied in.
-    return np.rint(along * 2.0 ** 16).astype(np.int64) << 32
+    return np.rint(along * 2.0 ** 16).astype(np.int64) << 32 | ties
 
 
 def _grow(units: np.ndarray, ties: np.ndarray, seed: tuple[int, ...], cell: int) -> Iterator[tuple[int, int, int]]:

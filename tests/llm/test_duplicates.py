@@ -110,6 +110,12 @@ def test_cells_of_a_large_table_are_bounded(spark):
     assert cells.select("id").distinct().count() == 70_000
 
 
+def test_vectors_of_one_direction_form_one_group(spark):
+    vectors = np.outer(np.arange(1, 6_001), np.random.default_rng(10).standard_normal(16))
+    found = near_duplicate_vectors(spark.createDataFrame(vector_table(vectors)))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 5_999, 6_000)]
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     codes = rng.integers(-(1 << 63), (1 << 63) - 1, 500)
