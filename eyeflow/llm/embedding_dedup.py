@@ -6,7 +6,8 @@ seldom part, and the trees differ, so a pair lost in one is found in another.
 All vectors go down the trees in rounds: every cell above a fixed number of rows is
 split again by cuts fitted on a sample of it.  A task then takes one cell at a
 time, splits it down to leaves and compares within them.  Pairs that reach the
-threshold are united.
+threshold are united.  Deeper trees part more pairs, so trees are added until the
+groups hold enough of the links that brute force finds for sampled vectors.
 Links are then counted within each group, block by block, so pairs are never
 written out.
 """
@@ -24,7 +25,10 @@ from eyeflow.llm.components import connected_components, local_roots
 from eyeflow.llm.grouping import bounds, whole_groups
 from eyeflow.llm.workspace import Workspace
 
+#: Trees that are grown at a time.
 TREES = 5
+#: Trees are added until this share of the links of about so many sampled vectors is found.
+RECALL, QUERIES = 0.95, 2_000
 #: Share of a node's vectors, around the median, that goes to both sides.
 SPILL = 0.2
 LEAF_ROWS = 1_000
@@ -165,13 +169,53 @@ def _join_leaves(cells: DataFrame, threshold: float, seed: tuple[int, ...]) -> D
     return cells.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(run, "a bigint, b bigint")
 
 
+def _recall(grouped: DataFrame, total: int, threshold: float, seed: int) -> float:
+    """Share of the links of sampled vectors, to any vector, that lie within a group.
+
+    Links are easiest to lose where many vectors are close.  So the sampled vectors
+    are cut into quarters by their mean cosine to all, and the lowest share counts.
+    """
+    queries = grouped.sample(min(1.0, QUERIES / total), seed).select("root", "vector").toArrow()
+    if not len(queries):
+        return 1.0
+    shared = grouped.sparkSession.sparkContext.broadcast((_unit(_matrix(queries["vector"])), queries["root"].to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, roots = shared.value
+        links, kept, crowd = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64), np.zeros(len(units))
+        for batch in batches:
+            for start in range(0, len(batch), 1_000):
+                part = batch.slice(start, 1_000)
+                cosine = _unit(_matrix(part["vector"])) @ units.T
+                near = cosine >= threshold + 1e-9  # rounding must not ask for a link that leaves do not see
+                links += near.sum(axis=0)
+                kept += (near & (part["root"].to_numpy()[:, None] == roots)).sum(axis=0)
+                crowd += cosine.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(units))), pa.array(links), pa.array(kept), pa.array(crowd)],
+                                         names=["query", "links", "kept", "crowd"])
+
+    found = (grouped.select("root", "vector").mapInArrow(run, "query bigint, links bigint, kept bigint, crowd double")
+             .groupBy("query").agg(F.sum("links") - 1, F.sum("kept") - 1, F.sum("crowd")).toArrow())
+    links, kept, crowd = (found.column(i).to_numpy() for i in (1, 2, 3))
+    linked = np.flatnonzero(links > 0)
+    quarters = np.array_split(linked[np.argsort(crowd[linked])], 4)
+    return min((float((kept[rows] / links[rows]).mean()) for rows in quarters if len(rows)), default=1.0)
+
+
 def _group(vectors: DataFrame, work: Workspace, name: str, threshold: float, seed: int) -> DataFrame:
     """(id, root) of linked vectors of one length."""
-    cells, tables = _to_cells(vectors.select("id", "vector"), work, f"{name}-cells", (seed,))
-    edges = work.save(_join_leaves(cells, threshold, (seed,)), f"{name}-edges")
-    for table in tables:
-        work.drop(table)
-    return connected_components(edges, work, f"{name}-groups").toDF("id", "root")
+    total, turn, edges = vectors.count(), 0, None
+    while True:
+        cells, tables = _to_cells(vectors.select("id", "vector"), work, f"{name}-cells-{turn}", (seed, turn))
+        found = work.save(_join_leaves(cells, threshold, (seed, turn)), f"{name}-edges-{turn}")
+        for table in tables:
+            work.drop(table)
+        edges = found if edges is None else edges.union(found)
+        roots = connected_components(edges, work, f"{name}-groups-{turn}").toDF("id", "root")
+        grouped = vectors.join(roots, "id", "left").select(F.coalesce("root", "id").alias("root"), "vector")
+        if total <= LEAF_ROWS or _recall(grouped, total, threshold, seed) >= RECALL:
+            return roots
+        edges, turn = roots.toDF("a", "b"), turn + 1
 
 
 def _count_links(members: DataFrame, work: Workspace, threshold: float) -> DataFrame:

@@ -102,6 +102,19 @@ def vector_table(vectors):
         pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]), flat)})
 
 
+def test_links_within_a_dense_topic_are_found(spark):
+    rng = np.random.default_rng(8)
+    topic, own = rng.standard_normal(128), rng.standard_normal((14_000, 128))
+    own[:2_000] = 0.42 * own[2_000:4_000] + np.sqrt(1 - 0.42 ** 2) * own[:2_000]
+    # Two vectors of the topic have a cosine near 0.5; each of the first 2,000 has a partner near 0.71.
+    vectors = np.sqrt(0.5) * topic / np.linalg.norm(topic) + np.sqrt(0.5 / 128) * own
+    found = near_duplicate_vectors(spark.createDataFrame(vector_table(vectors)), threshold=0.7).toArrow().to_pandas().set_index("vec_id").sort_index()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units[:2_000] @ units.T >= 0.7).sum(axis=1) - 1
+    assert links.sum() > 1_000
+    assert found["n_links"].to_numpy()[:2_000].sum() >= 0.9 * links.sum()
+
+
 def test_cells_of_a_large_table_are_bounded(spark):
     vectors = spark.createDataFrame(vector_table(np.random.default_rng(9).standard_normal((70_000, 4)))).toDF("id", "vector")
     cells, _ = _to_cells(vectors, Workspace(spark), "cells", (1, 0))
