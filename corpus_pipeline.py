@@ -31,9 +31,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.  Documents without an id stay."""
-    groups = simhash_groups(docs, shingle=3, distance=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id.
+
+    Ids may be missing or repeated, so every row gets a number of its own, in a
+    written table that holds it fixed.  Rows without an id come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = Workspace(spark).save(docs.withColumn("row", key), "rows")
+    groups = simhash_groups(rows, id_col="row", shingle=3, distance=3)
+    copies = groups.where("row.number <> component_id.number").select("row.number")
+    return rows.withColumn("number", F.col("row.number")).join(copies, "number", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
