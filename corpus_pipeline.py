@@ -21,6 +21,8 @@ from eyeflow.llm.workspace import Workspace
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
     model = train_language_model(docs)
+    if not model.languages:  # no document names its language: only letters can be asked for
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language(F.col("text"), model)["lang"] != UNKNOWN)
 
 

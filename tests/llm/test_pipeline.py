@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on hand-made rows."""
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_near_copies, keep_known_languages
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -11,3 +11,8 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
     kept = [(r["doc_id"], r["text"]) for r in drop_near_copies(spark, docs, "").collect()]
     assert sorted(kept, key=lambda row: row[1]) == [(1, one), (None, three), (1, two)]
+
+
+def test_texts_stay_when_no_document_names_its_language(spark):
+    docs = spark.createDataFrame([(0, "some words", None), (1, "日本語", None), (2, "12 + 3", None), (3, None, None)], SCHEMA)
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [0, 1]
