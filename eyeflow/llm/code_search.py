@@ -26,9 +26,22 @@ SEGMENTS, BITS = 4, 16
 INDEX_ROWS = 20_000
 
 
-def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 numbers as bits; null for a null vector, missing numbers count as 0."""
-    bits = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), i))
+def sign_code(vector: Column | str) -> Column:
+    """64 signs of a vector as bits; null for a null vector, missing numbers count as 0.
+
+    Up to 64 numbers give one bit each.  In a longer vector bit i is the sign of a
+    fixed projection: numbers i, i + 64, i + 128 and so on, those after the first
+    added or subtracted by a hash of their position.
+    """
+    vector = F.col(vector) if isinstance(vector, str) else vector
+
+    def project(i: Column) -> Column:
+        signs = F.when(F.size(vector) > i + 64, F.sequence(i + 64, F.size(vector) - 1, F.lit(64))).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(signs, F.coalesce(F.get(vector, i).cast("double"), F.lit(0.0)), lambda total, at: total + F.coalesce(
+            F.get(vector, at).cast("double"), F.lit(0.0)) * F.when(F.xxhash64(at) % 2 == 0, 1.0).otherwise(-1.0))
+
+    numbers = F.when(F.size(vector) > 64, F.transform(F.sequence(F.lit(0), F.lit(63)), project)).otherwise(vector.cast("array<double>"))
+    bits = F.transform(numbers, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), i))
                        .otherwise(F.lit(0).cast("bigint")))
     return F.aggregate(bits, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
 

@@ -146,3 +146,10 @@ def test_nearest_codes_equal_brute_force(spark):
 def test_sign_code(spark):
     row = spark.createDataFrame([([1.0, -1.0, None, 2.0],), (None,)], "v array<double>").select(sign_code("v").alias("c")).collect()
     assert [r["c"] for r in row] == [9, None]
+
+
+def test_sign_code_reads_all_of_a_long_vector(spark):
+    vectors = np.random.default_rng(12).standard_normal((2, 150))
+    vectors[1, :64] = vectors[0, :64]
+    rows = spark.createDataFrame([(v.tolist(),) for v in [*vectors, 3 * vectors[0]]], "v array<double>").select(sign_code("v").alias("c")).collect()
+    assert rows[0]["c"] != rows[1]["c"] and rows[0]["c"] == rows[2]["c"]
