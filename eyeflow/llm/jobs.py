@@ -15,9 +15,11 @@ from eyeflow.llm.code_search import nearest_codes, sign_code
 from eyeflow.llm.embedding_dedup import near_duplicate_vectors
 from eyeflow.llm.language_id import language, train_language_model
 from eyeflow.llm.packing import pack_documents
+from eyeflow.llm.repeated_bytes import remove_repeated_bytes
 from eyeflow.llm.sharding import shuffle_into_shards
 from eyeflow.llm.simhash import simhash_groups
 from eyeflow.llm.substring_dedup import remove_repeated_passages
+from eyeflow.llm.token_alignment import align_documents
 from eyeflow.llm.token_files import read_token_files, write_token_files
 from eyeflow.llm.toxicity import toxicity, train_toxicity_model
 from eyeflow.llm.workspace import Workspace
@@ -29,6 +31,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a sentence-piece model file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -104,3 +112,14 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group embedding vectors that link at a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align a byte-level and a sentence-piece tokenizer over every document."""
+    return align_documents(_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))[0]
+
+
+def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove strings of 400 and more bytes that occur anywhere else; report byte counts and a digest of what is kept."""
+    found = remove_repeated_bytes(_table(spark, sf_dir, "documents").select("doc_id", "text"), window=400)
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))

@@ -25,7 +25,7 @@ CACHED_CHUNKS = 1_000_000
 
 #: Byte-level tokenizers write bytes as characters: visible ones as themselves, the others from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTES = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+BYTE_LETTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
 
 
 class ChunkEncoder:
@@ -67,8 +67,8 @@ class ChunkEncoder:
             chunk = chunk.lower()
         found = [chunk] if chunk.isalpha() else self._simple.findall(chunk)
         if chunk.isascii():
-            return [piece.replace(" ", _BYTES[32]) for piece in found]
-        return [piece.encode().decode("latin-1").translate(_BYTES) for piece in found]
+            return [piece.replace(" ", BYTE_LETTERS[32]) for piece in found]
+        return [piece.encode().decode("latin-1").translate(BYTE_LETTERS) for piece in found]
 
     def _learn(self, chunks: list[str]) -> None:
         cut = [self._pieces(chunk) for chunk in chunks]
