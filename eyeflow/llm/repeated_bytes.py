@@ -93,11 +93,12 @@ def cut_segments(raw: np.ndarray, edges: np.ndarray, window: int, anchor: int) -
     return text[start], begin - edges[text[start]], runs, places, least[start].view(np.int64), content.view(np.int64)
 
 
-def suffix_array(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The order of all suffixes of ``parts``, and what each has in common with the one before it.
+def suffix_array(parts: list[bytes], wanted: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes of ``parts``, and what each has in common with the one before it.
 
     Positions count through all parts, each followed by an end mark that sorts
-    before every byte; the end mark of an earlier part is the smaller one.
+    before every byte; the end mark of an earlier part is the smaller one.  Of each
+    part the first ``wanted`` suffixes are sorted, and a few more that they rest on.
 
     Two-stage sorting: only suffixes smaller than their successors are compared
     with each other.  Any other suffix is its first byte and a smaller suffix, so
@@ -113,6 +114,9 @@ def suffix_array(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     own_end = np.repeat(ends, np.diff(ends, prepend=-1))
     text = joined.decode("latin-1")
     direct = np.flatnonzero(rising)
+    first = ends - [len(part) for part in parts]
+    last = direct[np.searchsorted(direct, np.minimum(first + wanted, ends))]
+    direct = direct[direct <= np.repeat(last, np.diff(ends, prepend=-1))[direct]]
     direct = direct[np.argsort(codes[direct], kind="stable")]
     at = np.searchsorted(codes[direct], np.arange(258))
     waiting: list[list[np.ndarray]] = [[] for _ in range(257)]
@@ -142,14 +146,14 @@ def suffix_array(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _common_prefixes(joined: bytes, codes: np.ndarray, own_end: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Length of the common prefix of each suffix and the one before it in ``order``.
 
-    If two neighbours follow the same byte, the suffixes one byte longer are
-    neighbours too, with one byte more in common; only the others are compared.
+    If the suffixes that are one byte longer are neighbours too and begin with the
+    same byte, they have one byte more in common; only the others are compared.
     """
-    before = np.full(len(order), -1)
+    before = np.full(len(joined), -1)
     before[order[1:]] = order[:-1]
-    place = np.arange(len(order))
+    place = np.arange(len(joined))
     follows = (place > 0) & (before > 0)
-    follows[follows] = (codes[place[follows] - 1] == codes[before[follows] - 1]) & (codes[place[follows] - 1] > 0)
+    follows[1:] &= (before[:-1] == before[1:] - 1) & (codes[:-1] == codes[before[1:] - 1]) & (codes[:-1] > 0)
     fresh = np.flatnonzero(~follows)
     length = np.zeros(len(fresh), np.int64)
     words = np.ndarray((len(joined),), "<u8", joined + bytes(8), strides=(1,))
@@ -162,7 +166,7 @@ def _common_prefixes(joined: bytes, codes: np.ndarray, own_end: np.ndarray, orde
         length[active] = np.minimum(length[active] + same, room)
         active = active[(differ == 0) & (length[active] < room)]
     last = np.maximum.accumulate(np.where(follows, 0, place))
-    filled = np.zeros(len(order), np.int64)
+    filled = np.zeros(len(joined), np.int64)
     filled[fresh] = length
     return (filled[last] + last - place)[order]
 
@@ -172,7 +176,7 @@ def repeated_windows(parts: list[bytes], copies: np.ndarray, window: int) -> lis
 
     A part stands for ``copies`` equal ones.
     """
-    order, common = suffix_array(parts)
+    order, common = suffix_array(parts, [max(0, len(part) - window + 1) for part in parts])
     ends = np.cumsum([len(part) + 1 for part in parts])
     group = np.cumsum(common < window)
     owner = np.searchsorted(ends, order, side="right")
@@ -242,10 +246,13 @@ def find_repeats(texts: DataFrame, work: Workspace, window: int, anchor: int) ->
     """
     name = f"anchor-{anchor}"
     segments = work.save(_segments(texts, window, anchor), f"{name}-segments")
+    anchors = segments.groupBy("anchor").agg(F.sum(F.expr("copies * places")).alias("places"), F.count("*").alias("rows")).where("places > 1")
+    anchors = work.save(anchors.select("anchor", "rows"), f"{name}-repeated")
+    segments = work.save(join_facts(segments.drop("places"), anchors, ["anchor"], "rows").drop("rows"), f"{name}-shared")
     different = segments.groupBy("anchor", "content").agg(
-        F.sum("copies").alias("copies"), F.sum(F.expr("copies * places")).alias("places"), F.min(F.struct("key", "start", "windows")).alias("place"))
-    anchors = different.groupBy("anchor").agg(F.sum("places").alias("places"), F.count("*").alias("segments")).where("places > 1")
-    wanted = work.save(different.join(anchors.select("anchor", "segments"), "anchor"), f"{name}-wanted")
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("place"))
+    crowds = different.groupBy("anchor").agg(F.count("*").alias("segments"))
+    wanted = work.save(different.join(crowds, "anchor"), f"{name}-wanted")
     few = F.col("segments") <= ANCHOR_SEGMENTS
     found = _sorted_out(_contents(texts, wanted.where(few), window), window)
     if anchor < window and not wanted.where(~few).isEmpty():

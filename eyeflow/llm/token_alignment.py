@@ -16,7 +16,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +31,8 @@ from eyeflow.llm.subwords import BYTE_LETTERS
 from eyeflow.llm.texts import bound_batches, slices
 from eyeflow.llm.workspace import Workspace
 
-#: Text in one row of the aligned table, and pieces kept by a worker (about 500 bytes each).
-SLICE_BYTES, CACHED_PIECES = 4 << 20, 300_000
-
-def align(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], str, int]:
-    """Overlapping pairs of two token rows (id, end byte), their groups as text, and the number of groups.
-
-    A group ends where a token of each row ends: ``a1,a2|b1;a3|b2``.
-    """
-    links, groups, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        (one, end), (other, other_end) = a[i], b[j]
-        links.append((one, other))
-        i += end <= other_end
-        j += other_end <= end
-        if end == other_end:
-            groups.append(",".join(str(t) for t, _ in a[from_i:i]) + "|" + ",".join(str(t) for t, _ in b[from_j:j]))
-            from_i, from_j = i, j
-    return links, ";".join(groups), len(groups)
-
+#: Text in one row of the aligned table, and pieces kept by a worker (about 400 bytes each).
+SLICE_BYTES, CACHED_PIECES = 4 << 20, 500_000
 
 class Aligner:
     """Aligns a byte-level BPE tokenizer (A) with a sentence-piece model (B), both seeing a space before the text."""
@@ -68,31 +51,57 @@ class Aligner:
                         for i, piece in enumerate(pieces)]
         # A last space is a piece without text, which the model encodes only behind another one.
         self.space = self.b.encode("x ")[len(self.b.encode("x")):]
+        self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_size[list(self.a_bytes)] = [len(token) for token in self.a_bytes.values()]
+        self.b_size = np.array([len(token) for token in self.b_bytes])
+        self.most = max(len(self.a_size), len(self.b_size))
+        self.names = [mark + str(i) for mark in ",;|" for i in range(self.most)]
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        #: Of each known piece: its groups as text, its links, and its numbers of tokens, groups and links.
         self.groups: list[str] = []
         self.links: list[np.ndarray] = []
-        self.sizes: list[tuple[int, ...]] = []
-
-    @staticmethod
-    def _ends(ids: list[int], data) -> tuple[list[tuple[int, int]], bytes]:
-        parts = [data[i] for i in ids]
-        return list(zip(ids, accumulate(map(len, parts)))), b"".join(parts)
+        self.sizes = np.zeros((0, 4), np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        encoded = self.a.encode_batch([" " + piece for piece in pieces], add_special_tokens=False)
-        for piece, a, b in zip(pieces, encoded, self.b.encode(pieces, num_threads=1)):
-            (a, a_text), (b, b_text) = self._ends(a.ids, self.a_bytes), self._ends(b or self.space, self.b_bytes)
-            if not a_text == b_text == b" " + piece.encode():
+        """Align new pieces, all at once.
+
+        With all pieces in a row, every byte at which some token ends closes one
+        link: that of the two tokens over the stretch before it.
+        """
+        rows = zip(pieces, self.a.encode_batch([" " + piece for piece in pieces], add_special_tokens=False), self.b.encode(pieces, num_threads=1))
+        kept, a, b = [], [], []
+        for piece, own_a, own_b in rows:
+            own_a, own_b, data = own_a.ids, own_b or self.space, b" " + piece.encode()
+            if b"".join([self.a_bytes[i] for i in own_a]) == data == b"".join([self.b_bytes[i] for i in own_b]):
+                kept.append(len(data))
+                a.append(own_a)
+                b.append(own_b)
+                self.known[piece] = len(self.groups) + len(kept) - 1
+            else:
                 self.known[piece] = -1
-                continue
-            links, groups, count = align(a, b)
-            self.known[piece] = len(self.groups)
-            self.groups.append(groups)
-            self.links.append(np.array([one << 32 | other for one, other in links], np.int64))
-            self.sizes.append((len(a), len(b), count, len(links)))
+        if not kept:
+            return
+        edges = np.cumsum(kept)
+        a, b = (np.fromiter(chain.from_iterable(own), np.int64) for own in (a, b))
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        closed = np.zeros(edges[-1] + 1, np.int8)
+        closed[a_ends] += 1
+        closed[b_ends] += 1
+        ends, cuts = np.flatnonzero(closed), np.flatnonzero(closed == 2)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        counts = [np.searchsorted(one, edges, side="right") for one in (a_ends, b_ends, cuts, ends)]
+        self.sizes = np.concatenate((self.sizes, np.stack([np.diff(one, prepend=0) for one in counts], axis=1)))
+        self.links += np.split(links, counts[3][:-1])
+        # Groups in order, in each the tokens of A, then those of B; what stands before a token tells its place.
+        side = np.concatenate((2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1))
+        order = np.argsort(side, kind="stable")
+        lead = np.where(np.diff(side[order], prepend=-1) > 0, 1 + side[order] % 2, 0)
+        names = [self.names[k] for k in (lead * self.most + np.concatenate((a, b))[order]).tolist()]
+        at = [0, *(counts[0] + counts[1]).tolist()]
+        self.groups += ["".join(names[i:j]) for i, j in zip(at, at[1:])]
 
     def pieces(self, texts: list[str | None]) -> list[np.ndarray]:
         """Numbers of the known pieces of each text; none for texts that the two tokenizers see differently."""
@@ -154,10 +163,10 @@ def _aligned(texts: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataF
                 np.add.at(weight, local, np.repeat(copies, n_pieces))
                 weights = np.zeros(len(pairs), np.int64)
                 np.add.at(weights, linked, np.repeat(weight, n_linked))
-                sizes = np.array([aligner.sizes[k] for k in used], np.int64).reshape(-1, 4)[local]
+                sizes = aligner.sizes[used][local]
                 row = {"slice": number, "pairs": pairs, "weights": weights, "keys": part["key"].to_pylist(), "copies": copies,
                        "sizes": np.stack([_totals(column, n_pieces) for column in sizes.T], axis=1).ravel(),
-                       "digests": [hashlib.sha256(";".join([aligner.groups[k] for k in own]).encode()).hexdigest() if len(own) else "" for own in found],
+                       "digests": [hashlib.sha256("".join([aligner.groups[k] for k in own])[1:].encode()).hexdigest() if len(own) else "" for own in found],
                        "n_pieces": n_pieces, "pieces": _packed(local), "n_linked": n_linked, "linked": _packed(linked)}
                 number += 1
                 kinds = [pa.int64(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.binary()), *[pa.list_(pa.int64())] * 2, pa.list_(pa.string()),

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
 from eyeflow.llm.subwords import chunk_encoder
-from eyeflow.llm.texts import slices
+from eyeflow.llm.texts import bound_batches, slices
+from eyeflow.llm.workspace import Workspace
 
 _SCHEMA = "part int, before bigint, bits int, doc_ids array<bigint>, ends array<bigint>, payload binary"
 
@@ -54,23 +56,34 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Encode whole texts, close each with ``end_id`` and write them by ascending id to a new folder.
 
     Null texts count as empty and so hold the end id only.  Rows with a null id
-    come first; rows with equal ids follow each other in order of their texts.
+    come first; rows with equal ids follow each other in order of their packed tokens.
+    Texts are encoded where they lie; only their ids, a third of the bytes, are
+    shuffled and sorted.
     """
-    spark = docs.sparkSession
+    spark, work = docs.sparkSession, Workspace(docs.sparkSession)
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(tokenizer_json)
     described = json.loads(tokenizer_json)
     largest = max(*described["model"]["vocab"].values(), *(t["id"] for t in described["added_tokens"]), end_id)
     bits = int(largest).bit_length()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = "<u2" if bits <= 16 else "<u4"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = chunk_encoder(shared.value)
+        for batch in batches:
+            for part in slices(batch, batch["text"], 1 << 20):
+                ids = [np.append(own, np.uint32(end_id)).astype(held).tobytes() for own in encoder.encode(part["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(ids, pa.binary())], names=["id", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = chunk_encoder(shared.value), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for block in slices(batch, batch["text"], 1 << 20):
-                ids = [np.append(own, np.uint32(end_id)) for own in encoder.encode(block["text"].to_pylist())]
-                ends = np.cumsum([len(own) for own in ids])
+            for block in slices(batch, batch["ids"], 1 << 20):
+                ids = np.frombuffer(b"".join(block["ids"].to_pylist()), held).astype("<u4")
+                ends = np.cumsum(pc.binary_length(block["ids"]).to_numpy()) // np.dtype(held).itemsize
                 row = {"part": [part], "before": [before], "bits": [bits], "doc_ids": [block["id"].to_pylist()],
-                       "ends": [ends.tolist()], "payload": [pack(np.concatenate(ids), bits)]}
+                       "ends": [ends.tolist()], "payload": [pack(ids, bits)]}
                 before += int(ends[-1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row[name], kind) for name, kind in (
@@ -78,9 +91,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                         ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("payload", pa.binary()))],
                     names=list(row))
 
-    (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-     .repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    encoded = work.save(texts.mapInArrow(encode, "id bigint, ids binary"), "encoded")
+    (encoded.repartitionByRange(parts, "id").sortWithinPartitions("id", "ids")
      .mapInArrow(run, _SCHEMA).write.parquet(path))
+    work.drop("encoded")
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

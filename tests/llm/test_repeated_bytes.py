@@ -22,9 +22,15 @@ def test_suffix_array_equals_sorted_suffixes():
         # The end mark of an earlier part is the smaller one.
         suffixes = [[*part[i:], k - len(parts)] for k, part in enumerate(parts) for i in range(len(part) + 1)]
         expected = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        order, common = suffix_array(parts)
+        order, common = suffix_array(parts, [len(part) + 1 for part in parts])
         assert order.tolist() == expected
         assert common.tolist()[1:] == [common_prefix(suffixes[a], suffixes[b]) for a, b in zip(expected, expected[1:])]
+        # With fewer suffixes asked for, those that are left keep their order.
+        order, common = suffix_array(parts, [len(part) // 3 for part in parts])
+        first = np.cumsum([0, *(len(part) + 1 for part in parts[:-1])])
+        assert {at + i for at, part in zip(first, parts) for i in range(len(part) // 3)} <= {*order.tolist()}
+        assert order.tolist() == [i for i in expected if i in {*order.tolist()}]
+        assert common.tolist()[1:] == [common_prefix(suffixes[a], suffixes[b]) for a, b in zip(order, order[1:])]
 
 
 def brute_force(texts, window):
