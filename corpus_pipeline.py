@@ -3,11 +3,14 @@
 Every stage takes all documents that the one before it kept.  ``run`` writes each
 stage's result as Parquet in the cluster's shared folder and reads it back, so a
 lost executor costs no more than the stage at hand.
+
+Stages need the columns ``doc_id``, ``text`` and ``lang``; whatever others the
+documents have pass through unchanged, whatever their names.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eyeflow.llm.jobs import tokenizer_file
 from eyeflow.llm.language_id import UNKNOWN, language, train_language_model
@@ -18,6 +21,11 @@ from eyeflow.llm.toxicity import toxicity, train_toxicity_model
 from eyeflow.llm.workspace import Workspace
 
 
+def _whole_rows(docs: DataFrame) -> Column:
+    """All columns of a document in one, so that no column that a stage adds can clash with them."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
     model = train_language_model(docs)
@@ -27,7 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.7 or more; the labelled documents among ``docs`` train the model."""
+    """Drop documents that score 0.7 or more; the labelled documents among ``docs`` train the model.
+
+    Null and empty texts hold no sentences and get the model's score for such
+    texts; repeated rows score alike and stay or go together.
+    """
     model = train_toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity(F.col("text"), model)["score"] < 0.7)
 
@@ -39,21 +51,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     written table that holds it fixed.  Rows without an id come last.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
-    rows = Workspace(spark).save(docs.withColumn("row", key), "rows")
+    rows = Workspace(spark).save(docs.select(_whole_rows(docs), "text", key.alias("row")), "rows")
     groups = simhash_groups(rows, id_col="row", shingle=3, distance=3)
     copies = groups.where("row.number <> component_id.number").select("row.number")
-    return rows.withColumn("number", F.col("row.number")).join(copies, "number", "left_anti").select(docs.columns)
+    return rows.withColumn("number", F.col("row.number")).join(copies, "number", "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 35 and more words that occur more than once; texts without any stay as they are."""
-    found = remove_repeated_passages(docs, window=35)
+    """Cut passages of 35 and more words that occur more than once; texts without any stay as they are.
+
+    Null texts stay null.  Repeated rows lose what they share, so near copies should go first.
+    """
+    found = remove_repeated_passages(docs.select(_whole_rows(docs), "text"), window=35)
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return found.select(*(new.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all remaining documents in sequences of 1024."""
+    """Place the tokens of all remaining documents in sequences of 1024, one row for each piece.
+
+    Null and empty texts consist of their end mark alone; repeated rows are packed each.
+    """
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=1024)
 
 
