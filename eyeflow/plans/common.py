@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from eyeflow.config import DEFAULT, GAZE_SPEC, StudyConfig
 from eyeflow.operators import gaze, ingest, roster
 from eyeflow.session import result_folder
 from eyeflow.sources.tables import load, write_table
+from eyeflow.sources.text_tables import read_text_table
 
 # Result tables of this application by folder, name and study settings; each is
 # written once and read by every later step.
@@ -63,6 +65,20 @@ def build_coded_site(spark: SparkSession, d: str) -> DataFrame:
                                   load(spark, d, "trial_orders"))
 
 
+def coded_site_from_text(spark: SparkSession, exports: str, encoding: str = "windows-1252") -> DataFrame:
+    """Cleaned hand-coded samples from the laboratory's text exports, written as a table.
+
+    ``exports`` holds the folders coded_trials, keeper_list and trial_orders with
+    comma-separated files under their original header labels.
+    """
+    coded, keepers = (read_text_table(spark, f"{exports}/{name}", encoding) for name in ("coded_trials", "keeper_list"))
+    orders = read_text_table(spark, f"{exports}/trial_orders", encoding, types={"trial_number": "int"})
+    samples = ingest.load_coded_site(coded, keepers, orders)
+    path = f"{result_folder(spark)}/coded-site-{uuid.uuid4().hex}"
+    write_table(samples, path)
+    return spark.read.schema(samples.schema).parquet(path)
+
+
 def kept_roster(spark: SparkSession, d: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return roster.combined_roster(load(spark, d, "tracker_roster"), load(spark, d, "coded_roster"),
                                   load(spark, d, "keeper_list"), load(spark, d, "comprehension"), cfg)

@@ -2,5 +2,5 @@
 
 from eyeflow.sources.schemas import SCHEMAS, FRAME_PATTERN
 from eyeflow.sources.tables import (
-    load, read_table, write_table, frame_columns, split_by_rules,
+    load, write_table, frame_columns, split_by_rules,
 )

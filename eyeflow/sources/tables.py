@@ -1,16 +1,15 @@
 """Readers and writers.
 
 ``load`` reads one of the study's Parquet tables from a data folder with its
-declared schema.  ``read_table`` covers the text exports the study was
-originally delivered in (CSV with type overrides, several missing tokens,
-other encodings).  ``write_table`` writes results as Parquet or CSV.
+declared schema; ``write_table`` writes results.  Text exports are the matter
+of ``text_tables``.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eyeflow.sources.schemas import FRAME_PATTERN, SCHEMAS
 
@@ -42,60 +41,9 @@ def frame_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if pat.match(c)]
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType | None = None,
-               types: dict | None = None, default_type: str | None = None,
-               null_tokens: tuple = ("", "NA"), encoding: str | None = None) -> DataFrame:
-    """Read a delimited text export (or a Parquet table).
-
-    * ``schema``: a declared schema; otherwise every column is read as text.
-    * ``types`` / ``default_type``: per-column type overrides applied with
-      ``try_cast``, so that text such as ``NC`` in a number column becomes
-      null instead of failing the job.
-    * ``null_tokens``: every token that means missing (``.`` and ``-`` in the
-      hand-coded log); CSV readers accept only one, the rest are mapped here.
-    * ``encoding``: e.g. ``windows-1252`` for exports from old spreadsheets.
-    """
-    if fmt == "parquet":
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(path)
-    r = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if encoding:
-        r = r.option("encoding", encoding)
-    if schema is not None:
-        df = r.schema(schema).csv(path)
-    else:
-        df = r.option("inferSchema", False).csv(path)
-    tokens = [t for t in null_tokens if t is not None]
-    if tokens:
-        df = df.select([_nullify(F.col(c), tokens, df.schema[c].dataType).alias(c) for c in df.columns])
-    if types or default_type:
-        types = types or {}
-        cols = []
-        for c in df.columns:
-            t = types.get(c, default_type)
-            cols.append(F.col(c).try_cast(t).alias(c) if t else F.col(c))
-        df = df.select(cols)
-    return df
-
-
-def _nullify(c: Column, tokens: list, dtype) -> Column:
-    if not isinstance(dtype, T.StringType):
-        return c
-    return F.when(~c.isin(tokens) | c.isNull(), c)
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: list | None = None) -> None:
-    """Write a table; CSV gets a header and writes missing values as ``NA``."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if fmt == "csv":
-        w.option("header", True).option("nullValue", "NA").csv(path)
-    else:
-        w.parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table as Parquet."""
+    df.write.mode(mode).parquet(path)
 
 
 def split_by_rules(df: DataFrame, rules: dict) -> tuple[DataFrame, DataFrame]:
