@@ -72,10 +72,18 @@ def covariate_codes() -> dict:
     }
 
 
-def ladder_terms() -> list:
-    return [("trial_type", _tt()), ("p1:trial_type", _p1() * _tt()), ("p2:trial_type", _p2() * _tt()),
-            ("testing_location", _site()), ("trial_type:testing_location", _tt() * _site()),
-            ("p1:testing_location", _p1() * _site()), ("p2:testing_location", _p2() * _site())]
+def ladder_steps() -> list:
+    """The steps of the reported model ladder, after the model of time alone: (name, terms).
+
+    A step that is an interaction with the condition brings the condition along.
+    """
+    tt, steps = ("trial_type", _tt()), [("condition", [("trial_type", _tt())]),
+                                        ("condition by linear time", [("trial_type", _tt()), ("p1:trial_type", _p1() * _tt())])]
+    codes = covariate_codes()
+    for label, name, code in (("language dominance", "study_lang_dom", codes["study_lang_dom"]), ("testing location", "testing_location", _site()),
+                              ("parent education", "edu_years", codes["edu_years"]), ("vocabulary", "vocab_total", codes["vocab_total"])):
+        steps.append((label, [tt, (name, code), (f"trial_type:{name}", _tt() * code)]))
+    return steps
 
 
 def _build_model_data(spark, d) -> DataFrame:
@@ -96,9 +104,13 @@ def model_data(spark, d) -> DataFrame:
 
 
 def _fit(spark, d, fixed, random=None, data=None):
-    random = random if random is not None else random_terms()
+    return _fits(spark, d, [fixed], random, data)[0]
+
+
+def _fits(spark, d, models, random=None, data=None):
+    """Fit several models to one reading of the model data."""
     data = data if data is not None else model_data(spark, d)
-    return mixed.fit_lmm(data, "Prop", fixed, random, "study_id")
+    return mixed.fit_nested(data, "Prop", models, random or random_terms(), "study_id")
 
 
 def coefficient_frame(spark, fit: mixed.LmmFit, z: float = 1.96) -> DataFrame:
@@ -119,8 +131,8 @@ def coefficient_frame(spark, fit: mixed.LmmFit, z: float = 1.96) -> DataFrame:
 
 def variance_frame(spark, fit: mixed.LmmFit) -> DataFrame:
     rows = []
-    for name, th, bd in zip(fit.random_names, fit.theta, fit.boundary):
-        v = 0.0 if bd else float((th * fit.sigma) ** 2)
+    for name, variance, bd in zip(fit.random_names, fit.variances, fit.boundary):
+        v = 0.0 if bd else float(variance)
         rows.append((name, v, float(np.sqrt(v)), bool(bd)))
     rows.append(("Residual", float(fit.sigma ** 2), float(fit.sigma), False))
     return spark.createDataFrame(rows, "component string, variance double, sd double, boundary boolean")
@@ -165,7 +177,7 @@ def growth_curve_comparison(spark: SparkSession, d: str) -> DataFrame:
     tt, p1 = _tt(), _p1()
     models = [("base", base_terms()), ("type", base_terms() + [("trial_type", tt)]),
               ("type_slope", base_terms() + [("trial_type", tt), ("p1:trial_type", p1 * tt)])]
-    fits = [_fit(spark, d, f) for _, f in models]
+    fits = _fits(spark, d, [f for _, f in models])
     return _comparison_frame(spark, _comparison_rows(fits, [n for n, _ in models]))
 
 
@@ -177,13 +189,9 @@ def growth_curve_site_fit(spark: SparkSession, d: str) -> DataFrame:
 def growth_curve_covariate_fits(spark: SparkSession, d: str) -> DataFrame:
     """Condition-by-covariate models for education, vocabulary, dominance and
     language mixing; rows with an unknown covariate are left out."""
-    data = model_data(spark, d)
-    parts = []
-    for name, code in covariate_codes().items():
-        dd = data.withColumn("_cov", code).filter(c("_cov").isNotNull())
-        terms = base_terms() + [("trial_type", _tt()), (name, c("_cov")), (f"trial_type:{name}", _tt() * c("_cov"))]
-        fit = _fit(spark, d, terms, data=dd)
-        parts.append(coefficient_frame(spark, fit).withColumn("covariate", F.lit(name)))
+    codes = covariate_codes()
+    fits = _fits(spark, d, [base_terms() + [("trial_type", _tt()), (name, code), (f"trial_type:{name}", _tt() * code)] for name, code in codes.items()])
+    parts = [coefficient_frame(spark, fit).withColumn("covariate", F.lit(name)) for name, fit in zip(codes, fits)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -211,8 +219,7 @@ def growth_curve_dominance_fits(spark: SparkSession, d: str) -> DataFrame:
     level = site_terms() + [("study_lang_dom", dom)]
     by_type = level + [("trial_type:study_lang_dom", _tt() * dom)]
     parts, before = [], None
-    for model, terms in (("site", site_terms()), ("site_dom", level), ("site_dom_type", by_type)):
-        fit = _fit(spark, d, terms, data=data)
+    for model, fit in zip(("site", "site_dom", "site_dom_type"), _fits(spark, d, [site_terms(), level, by_type], data=data)):
         parts.append(nested_rows(spark, fit, before).select(F.lit(model).alias("model"), "*"))
         before = fit
     alone = _fit(spark, d, site_terms(), data=data.filter(c("study_lang_dom") == "dom"))
@@ -224,94 +231,95 @@ def growth_curve_covariate_time_fits(spark: SparkSession, d: str) -> DataFrame:
     """Does a covariate change how looking develops?  Per covariate, the
     condition model grown by its level, then by its linear and quadratic time
     terms, on the rows that have the covariate."""
-    parts = []
-    for name in ("edu_years", "vocab_total", "lang_mix"):
+    names = ("edu_years", "vocab_total", "lang_mix")
+    models, terms, effects = [], {}, [name for name, _ in random_terms()]
+    for name in names:
         cov = covariate_codes()[name]
-        data = model_data(spark, d).filter(cov.isNotNull())
-        terms, before = base_terms() + [("trial_type", _tt())], None
+        own = base_terms() + [("trial_type", _tt())]
         for model, more in (("type", []), ("level", [(name, cov), (f"trial_type:{name}", _tt() * cov)]),
                             ("linear", [(f"p1:{name}", _p1() * cov)]), ("quadratic", [(f"p2:{name}", _p2() * cov)])):
-            terms = terms + more
-            fit = _fit(spark, d, terms, data=data)
-            parts.append(nested_rows(spark, fit, before)
-                         .select(F.lit(name).alias("covariate"), F.lit(model).alias("model"), "*"))
-            before = fit
+            own = own + more
+            terms |= dict(own)
+            # All four use the rows that have the covariate.
+            models.append((name, model, ([term for term, _ in own], effects, [name])))
+    data = mixed.cross_products(model_data(spark, d), "Prop", list(terms.items()), "study_id")
+    parts, before = [], None
+    for (name, model, _), fit in zip(models, mixed.fit_models(data, [one for *_, one in models])):
+        parts.append(nested_rows(spark, fit, None if model == "type" else before).select(F.lit(name).alias("covariate"), F.lit(model).alias("model"), "*"))
+        before = fit
     return reduce(DataFrame.unionByName, parts)
 
 
+def condition_effects() -> list:
+    """Random part with one deviation for each condition, which may be correlated, and the time terms."""
+    levels = [(name, (c("trial_type") == name).cast("double")) for name in CFG.conditions]
+    return [levels, ("p1", _p1()), ("p2", _p2())]
+
+
 def growth_curve_random_slope_fit(spark: SparkSession, d: str) -> DataFrame:
-    """Models adding a per-child random condition effect (uncorrelated with
-    the time terms), with convergence and singularity flags."""
+    """Models in which each child has a level of its own in each condition, with
+    variances and correlation of the two levels, and convergence and singularity flags."""
     parts = []
-    for model, terms in (("type", type_terms()), ("site", site_terms())):
-        fit = _fit(spark, d, terms, random=random_terms() + [("trial_type", _tt())])
-        coef = coefficient_frame(spark, fit).drop("ci_low", "ci_high")
-        var = variance_frame(spark, fit).select(
-            c("component").alias("term"), c("variance").alias("estimate"))
-        var = var.select(F.lit(None).cast("int").alias("position"), "term", "estimate",
-                         *[F.lit(None).cast("double").alias(x) for x in ("std_error", "df", "t", "p_value")],
-                         F.lit("variance").alias("kind"))
-        both = coef.withColumn("kind", F.lit("fixed")).unionByName(var)
-        parts.append(both.withColumn("model", F.lit(model)).withColumn("converged", F.lit(fit.converged))
-                     .withColumn("singular", F.lit(fit.singular)))
-    out = parts[0].unionByName(parts[1])
-    return out.select("model", "kind", "term", "estimate", "std_error", "df", "t", "p_value", "converged", "singular")
+    for model, fit in zip(("type", "site"), _fits(spark, d, [type_terms(), site_terms()], random=condition_effects())):
+        fixed = coefficient_frame(spark, fit).select("term", F.lit("fixed").alias("kind"), "estimate", "std_error", "df", "t", "p_value")
+        rows = [(r["component"], "variance", r["variance"]) for r in variance_frame(spark, fit).collect()]
+        sd = np.sqrt(fit.variances[:2])
+        rows.append((":".join(fit.random_names[:2]), "correlation", float(fit.covariance[0, 1] / sd.prod()) if sd.min() > 0 else None))
+        random = spark.createDataFrame(rows, "term string, kind string, estimate double")
+        parts.append(fixed.unionByName(random, allowMissingColumns=True).select(
+            F.lit(model).alias("model"), "kind", "term", "estimate", "std_error", "df", "t", "p_value",
+            F.lit(fit.converged).alias("converged"), F.lit(fit.singular).alias("singular")))
+    return parts[0].unionByName(parts[1])
+
+
+def child_condition_effects(spark: SparkSession, d: str) -> DataFrame:
+    """What mixing costs or gives each child: expected looking in both conditions at the middle of
+    the time course, from a model in which a child's two levels may be correlated."""
+    rows, terms, random = model_data(spark, d), site_terms(), condition_effects()
+    data = mixed.cross_products(rows, "Prop", [*terms, *random[0], *random[1:]], "study_id")
+    (fit,) = mixed.fit_models(data, [([name for name, _ in terms], [list(CFG.conditions), "p1", "p2"])])
+    effects = mixed.group_effects_frame(data, fit, T.StringType()).withColumnRenamed("_g", "study_id")
+    beta = dict(zip(fit.fixed_names, map(float, np.nan_to_num(fit.beta))))
+    children = rows.groupBy("study_id", "testing_location", "site").agg(F.count("*").alias("n_rows")).join(effects, "study_id")
+
+    def level(condition: str, deviation: str):
+        tt = 0.5 if condition == "Single" else -0.5
+        site = beta["testing_location"] + tt * beta["trial_type:testing_location"]
+        return beta["(Intercept)"] + tt * beta["trial_type"] + site * c("site") + c(deviation)
+
+    at = {name: i for i, name in enumerate(CFG.conditions)}
+    cov = fit.covariance
+    sd = {name: float(np.sqrt(cov[i, i])) for name, i in at.items()}
+    both = sd["Single"] * sd["Mixed"]
+    children = children.select("study_id", "testing_location", "n_rows", *(level(name, f"b{i}").alias(name.lower()) for name, i in at.items()))
+    return children.select(
+        "study_id", "testing_location", "n_rows", "single", "mixed", (c("mixed") - c("single")).alias("mixing_effect"),
+        F.lit(sd["Single"]).alias("sd_single"), F.lit(sd["Mixed"]).alias("sd_mixed"),
+        F.lit(float(cov[0, 1] / both) if both > 0 else None).cast("double").alias("correlation"),
+        F.lit(fit.singular).alias("singular"), F.lit(fit.log_lik).alias("log_lik"))
 
 
 def growth_curve_model_ladder(spark: SparkSession, d: str, alpha: float = 0.05) -> DataFrame:
-    """Add terms in turn to the time-only model, keeping each one whose
-    likelihood-ratio test against the current model has p < alpha; both
-    models of every test use the same rows."""
-    data = model_data(spark, d)
-    current = base_terms()
-    cur_fit = _fit(spark, d, current, data=data)
-    rows = [(0, "(time only)", int(cur_fit.n_params), float(cur_fit.deviance), None, None, None, True)]
-    for step, (name, col) in enumerate(ladder_terms(), start=1):
-        cand = current + [(name, col)]
-        f = _fit(spark, d, cand, data=data)
-        chisq = float(max(cur_fit.deviance - f.deviance, 0.0))
-        dfc = int(f.n_params - cur_fit.n_params)
-        p = _chi2_sf(chisq, dfc)
-        keep = p < alpha
-        rows.append((step, name, int(f.n_params), float(f.deviance), chisq, dfc, float(p), bool(keep)))
-        if keep:
-            current, cur_fit = cand, f
-    return spark.createDataFrame(rows, "step int, term string, n_params long, deviance double, chisq double, "
-                                       "chi_df long, p_value double, kept boolean")
-
+    """Offer each step of the reported ladder to the model kept so far, starting from time alone.
 
-def _chi2_sf(x: float, k: int) -> float:
-    """Upper tail of chi-square via the regularised gamma series/fraction."""
-    a, xx = k / 2.0, x / 2.0
-    if xx <= 0:
-        return 1.0
-    import math
-    gln = math.lgamma(a)
-    if xx < a + 1:
-        ap, s, dl = a, 1.0 / a, 1.0 / a
-        for _ in range(1000):
-            ap += 1
-            dl *= xx / ap
-            s += dl
-            if abs(dl) < abs(s) * 1e-15:
-                break
-        return 1.0 - s * math.exp(-xx + a * math.log(xx) - gln)
-    b = xx + 1 - a
-    cc, dd = 1e300, 1 / b
-    h = dd
-    for i in range(1, 1000):
-        an = -i * (i - a)
-        b += 2
-        dd = an * dd + b
-        dd = 1e-300 if abs(dd) < 1e-300 else dd
-        cc = b + an / cc
-        cc = 1e-300 if abs(cc) < 1e-300 else cc
-        dd = 1 / dd
-        de = dd * cc
-        h *= de
-        if abs(de - 1) < 1e-15:
-            break
-    return math.exp(-xx + a * math.log(xx) - gln) * h
+    A step stays if its likelihood-ratio test has p < alpha.  Both models of a
+    test use the rows that are complete for the step; all of them take what they
+    need from one table of cross-products.
+    """
+    steps, effects = ladder_steps(), [name for name, _ in random_terms()]
+    terms = dict(base_terms()) | {name: column for _, own in steps for name, column in own}
+    data = mixed.cross_products(model_data(spark, d), "Prop", list(terms.items()), "study_id")
+    kept, rows = [name for name, _ in base_terms()], []
+    for number, (step, own) in enumerate(steps, start=1):
+        more = [name for name, _ in own if name not in kept]
+        before, after = mixed.fit_models(data, [(kept, effects, more), (kept + more, effects)])
+        added, gain = after.n_params - before.n_params, max(before.deviance - after.deviance, 0.0)
+        p = spark.range(1).select(D.chi2_upper_p(F.lit(gain), F.lit(added))).first()[0] if added else None
+        stays = p is not None and p < alpha
+        rows.append((number, step, " + ".join(more), after.n, after.n_params, after.deviance, gain, added, p, stays))
+        kept = kept + more if stays else kept
+    return spark.createDataFrame(rows, "step int, name string, terms string, n_rows long, n_params long, deviance double, chisq double, "
+                                       "chi_df long, p_value double, kept boolean")
 
 
 def growth_curve_predictions(spark: SparkSession, d: str) -> DataFrame:
@@ -319,9 +327,9 @@ def growth_curve_predictions(spark: SparkSession, d: str) -> DataFrame:
     conditional modes of the random intercept and time terms."""
     data = model_data(spark, d)
     terms, rnd = type_terms(), random_terms()
-    st = mixed.group_stats(data, "Prop", terms, rnd, "study_id")
-    fit = mixed.fit_lmm(data, "Prop", terms, rnd, "study_id", st=st)
-    eff = mixed.group_effects_frame(st, fit, T.StringType()).withColumnRenamed("_g", "study_id")
+    sums = mixed.cross_products(data, "Prop", terms, "study_id")
+    (fit,) = mixed.fit_models(sums, [([name for name, _ in terms], [name for name, _ in rnd])])
+    eff = mixed.group_effects_frame(sums, fit, T.StringType()).withColumnRenamed("_g", "study_id")
     fixed_part = F.lit(0.0)
     for (name, col), b in zip(terms, np.nan_to_num(fit.beta)):
         fixed_part = fixed_part + F.lit(float(b)) * col
