@@ -32,7 +32,7 @@ from eyeflow.llm.texts import bound_batches, slices
 from eyeflow.llm.workspace import Workspace
 
 #: Text in one row of the aligned table, and pieces kept by a worker (about 400 bytes each).
-SLICE_BYTES, CACHED_PIECES = 4 << 20, 500_000
+SLICE_BYTES, CACHED_PIECES = 2 << 20, 250_000
 
 class Aligner:
     """Aligns a byte-level BPE tokenizer (A) with a sentence-piece model (B), both seeing a space before the text."""
