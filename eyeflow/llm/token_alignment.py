@@ -13,6 +13,7 @@ pieces each text has.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -32,7 +33,9 @@ from eyeflow.llm.texts import bound_batches, slices
 from eyeflow.llm.workspace import Workspace
 
 #: Text in one row of the aligned table, and pieces kept by a worker (about 400 bytes each).
-SLICE_BYTES, CACHED_PIECES = 2 << 20, 250_000
+SLICE_BYTES, CACHED_PIECES = 2 << 20, 300_000
+#: Pieces aligned at once; the tokenizers' results take about a kilobyte each.
+LEARNED_PIECES = 8_192
 
 class Aligner:
     """Aligns a byte-level BPE tokenizer (A) with a sentence-piece model (B), both seeing a space before the text."""
@@ -71,7 +74,7 @@ class Aligner:
         With all pieces in a row, every byte at which some token ends closes one
         link: that of the two tokens over the stretch before it.
         """
-        rows = zip(pieces, self.a.encode_batch([" " + piece for piece in pieces], add_special_tokens=False), self.b.encode(pieces, num_threads=1))
+        rows = zip(pieces, self.a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False), self.b.encode(pieces, num_threads=1))
         kept, a, b = [], [], []
         for piece, own_a, own_b in rows:
             own_a, own_b, data = own_a.ids, own_b or self.space, b" " + piece.encode()
@@ -108,13 +111,17 @@ class Aligner:
         cut = [self._CUT.split(text) if text else [] for text in texts]
         if len(self.known) > CACHED_PIECES:
             self._forget()
-        self._learn(list(set().union(*cut) - self.known.keys()))
+        new = list(set().union(*cut) - self.known.keys())
+        for at in range(0, len(new), LEARNED_PIECES):
+            self._learn(new[at:at + LEARNED_PIECES])
         found = [np.fromiter(map(self.known.__getitem__, own), np.int64, len(own)) for own in cut]
         return [own if not len(own) or own.min() >= 0 else own[:0] for own in found]
 
 
 @cache
 def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
+    """One aligner for each worker, which has one core: threads of its own would only take memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(tokenizer_json, piece_model)
 
 
