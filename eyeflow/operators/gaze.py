@@ -21,12 +21,13 @@ PANEL_COLUMNS = ("study_id", "testing_location", "trial_unique", "trial_number",
                  "target", "time_from_zero", "lost", "target_hit", "distractor_hit") + COVARIATES
 
 
-def gaze_panel(tracker: DataFrame, coded: DataFrame, roster: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Both sites' samples on one schema, noun-locked, with covariates.
+def panel_samples(tracker: DataFrame, coded: DataFrame, roster: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Both sites' samples on one schema, noun-locked, with covariates and each
+    site's own marks for lost samples and looks.
 
     Tracker times run from clip start, so the noun onset is subtracted; the
-    hand-coded frames are already noun-locked.  A sample looking at neither
-    picture counts as lost.  Only children on the kept roster remain.
+    hand-coded frames are already noun-locked.  Only children on the kept
+    roster remain.
     """
     cols = ["study_id", "trial_number", "trial_number_type", "trial_type", "target", "time_from_zero",
             "trackloss", "target_look", "distractor_look"]
@@ -34,12 +35,16 @@ def gaze_panel(tracker: DataFrame, coded: DataFrame, roster: DataFrame, cfg: Stu
     b = coded.select(*cols)
     u = a.unionByName(b)
     r = roster.select("study_id", "testing_location", *COVARIATES)
-    u = u.join(r, "study_id")
+    return u.join(r, "study_id").withColumn("trial_unique", paste("study_id", "trial_number", "target", "trial_type"))
+
+
+def gaze_panel(tracker: DataFrame, coded: DataFrame, roster: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The samples of both sites, where one that looks at neither picture counts as lost."""
+    u = panel_samples(tracker, coded, roster, cfg)
     lost = F.col("trackloss") | ~((F.col("target_look") == 1) | (F.col("distractor_look") == 1))
     u = u.withColumn("lost", F.coalesce(lost, F.lit(True)))
     return u.select(
-        "study_id", "testing_location",
-        paste("study_id", "trial_number", "target", "trial_type").alias("trial_unique"),
+        "study_id", "testing_location", "trial_unique",
         "trial_number", "trial_number_type", "trial_type", "target", "time_from_zero", "lost",
         (~F.col("lost") & (F.col("target_look") == 1)).alias("target_hit"),
         (~F.col("lost") & (F.col("distractor_look") == 1)).alias("distractor_hit"),

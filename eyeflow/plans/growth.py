@@ -210,6 +210,41 @@ def nested_rows(spark: SparkSession, fit: mixed.LmmFit, before: mixed.LmmFit | N
     return out.withColumn("chi_p_value", D.chi2_upper_p("chisq", "chi_df"))
 
 
+def contributions(data: DataFrame, factors: dict) -> DataFrame:
+    """What each factor adds to a growth-curve model that holds all the others.
+
+    ``data`` has the columns of the model data, ``factors`` maps names to Columns.
+    Only rows with every factor are used.  The full model has each factor's level and
+    its interaction with condition; a smaller model lacks both.  An effect that the
+    other terms already determine is null, and without any rows so are the tests.
+    """
+    spark = data.sparkSession
+    rows = reduce(DataFrame.filter, (code.isNotNull() for code in factors.values()), data)
+    own = {name: [(name, code), (f"trial_type:{name}", _tt() * code)] for name, code in factors.items()}
+    rest = {left: base_terms() + [("trial_type", _tt())] + [term for name, terms in own.items() if name != left for term in terms]
+            for left in (None, *factors)}
+    sums = mixed.cross_products(rows, "Prop", rest[None], "study_id")
+    out = []
+    if sums.totals:
+        effects = [name for name, _ in random_terms()]
+        full, *smaller = mixed.fit_models(sums, [([name for name, _ in terms], effects) for terms in rest.values()])
+        determined = mixed.determined_terms(sums)
+        estimates = {name: None if name in determined else float(value) for name, value in zip(full.fixed_names, full.beta)}
+        for name, fit in zip(factors, smaller):
+            out.append((name, full.n, full.n_groups, estimates[name], estimates[f"trial_type:{name}"], fit.log_lik,
+                        max(fit.deviance - full.deviance, 0.0), full.n_params - fit.n_params))
+    else:
+        out = [(name, 0, 0, None, None, None, None, 0) for name in factors]
+    table = spark.createDataFrame(out, "factor string, n_rows long, n_children long, effect double, interaction double, "
+                                       "log_lik double, chisq double, chi_df long")
+    return table.withColumn("p_value", F.when(c("chi_df") > 0, D.chi2_upper_p("chisq", "chi_df")))
+
+
+def individual_difference_contributions(spark: SparkSession, d: str) -> DataFrame:
+    """What site, dominance, education, vocabulary and language mixing each add to all the others."""
+    return contributions(model_data(spark, d), {"testing_location": _site(), **covariate_codes()})
+
+
 def growth_curve_dominance_fits(spark: SparkSession, d: str) -> DataFrame:
     """Does testing in the dominant language matter beyond condition and site?
     The site model grown by dominance and its interaction with condition, and

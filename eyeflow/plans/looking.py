@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eyeflow.config import COVARIATES, DEFAULT
 from eyeflow.functions.columns import mean_sd_cell, part
-from eyeflow.operators import gaze, roster, stats
+from eyeflow.operators import choices, gaze, roster, stats
 from eyeflow.plans.common import coded_site, kept_roster, Looking, panel, result_table, tracker_site
 from eyeflow.sources.tables import load
 
@@ -133,6 +133,16 @@ def condition_paired_test(spark: SparkSession, d: str) -> DataFrame:
     return t.select("n", "mean_diff", "sd_diff", "t", "df", "p_value", "ci_low", "ci_high")
 
 
+def analysis_choice_robustness(spark: SparkSession, d: str) -> DataFrame:
+    """The paired test of Mixed minus Single under every combination of defensible
+    choices: start of the window, largest lost share of a trial, whether looks away
+    from both pictures are lost, and how a trial's looking is measured."""
+    samples = gaze.panel_samples(tracker_site(spark, d, CFG), coded_site(spark, d), kept_roster(spark, d, CFG), CFG)
+    t = choices.compare_under_choices(samples, "Mixed", "Single", starts=(367, CFG.window_start_ms), end=CFG.window_end_ms,
+                                      limits=(CFG.max_trackloss, 1.0), measures=("Prop", "Elog", "ArcSin"), min_trials=CFG.min_trials)
+    return t.select(*choices.CHOICES, "n", "mean_diff", "sd_diff", "t", "df", "p_value", "ci_low", "ci_high")
+
+
 def looking_anova(spark: SparkSession, d: str) -> DataFrame:
     """Two-way ANOVA (sequential sums of squares) of child means on condition
     and on testing in the dominant language; each row is one observation."""

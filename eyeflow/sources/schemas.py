@@ -49,6 +49,8 @@ AOI_BOXES = _struct(("aoi_name", S), *[(f"{a}{i}", D) for a in "xy" for i in ran
 OBJECT_PAIRS = _struct(("target", S), ("distractor", S))
 WORD_ONSETS = _struct(("target", S), ("study_language", S), ("trial_type", S),
                       ("article_onset", I), ("testing_location", S))
+CODED_PUPILS = _struct(("study_id", S), ("target", S), ("trial_type", S), ("time_from_noun", L),
+                       ("pupil_left", D), ("pupil_right", D))
 TRIAL_ORDERS = _struct(("study_order", S), ("target", S), ("target_side", S),
                        ("trial_type", S), ("trial_number", I))
 
@@ -80,6 +82,7 @@ SCHEMAS = {
     "object_pairs": OBJECT_PAIRS,
     "word_onsets": WORD_ONSETS,
     "trial_orders": TRIAL_ORDERS,
+    "coded_pupils": CODED_PUPILS,
     "events": EVENTS,
     "lineitem": LINEITEM,
     # coded_trials is all text and as wide as its frame columns; it is read
