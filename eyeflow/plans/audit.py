@@ -121,44 +121,44 @@ def onset_summary(spark: SparkSession, d: str) -> DataFrame:
     return g.withColumn("sd_lead", F.when(F.col("n") >= 2, F.col("sd_lead")))
 
 
-def _as_text(c: str, dtype) -> F.Column:
-    return F.col(c).cast("string")
-
-
-def _profile_table(spark: SparkSession, d: str, name: str, max_levels: int = 10) -> DataFrame:
-    df = load(spark, d, name)
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(fields):
-        aggs += [F.count_if(F.col(f.name).isNull()).alias(f"_null{i}"),
-                 F.min(f.name).cast("string").alias(f"_min{i}"), F.max(f.name).cast("string").alias(f"_max{i}")]
-    basic = df.agg(*aggs)
-    basic = basic.select("_n", F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("spark_type"),
-                 F.lit(i).alias("_pos"), F.col(f"_null{i}").alias("n_null"), F.col(f"_min{i}").alias("min_value"),
-                 F.col(f"_max{i}").alias("max_value")) for i, f in enumerate(fields)])))
-    # Distinct (column, value) pairs; the sort key keeps numbers numeric and
-    # text in code point order (ISO dates and times sort as text).
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType).alias("v"),
-                 (F.col(f.name).cast("double") if isinstance(f.dataType, numeric) else F.lit(None).cast("double"))
-                 .alias("k")) for f in fields]))).filter(F.col("v").isNotNull()).distinct()
-    nd = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    few = pairs.join(nd.filter(F.col("n_distinct") <= max_levels), "column_name", "left_semi")
-    lv = few.groupBy("column_name").agg(F.array_sort(F.collect_list(F.struct("k", "v"))).alias("_l")) \
-            .select("column_name", F.array_join(F.transform("_l", lambda s: s["v"]), "|").alias("levels"))
-    out = basic.join(nd, "column_name", "left").join(lv, "column_name", "left")
-    return out.select(F.lit(name).alias("table_name"), "column_name", "spark_type", F.col("_n").alias("n_rows"),
-                      F.col("n_null").cast("long"), F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-                      "min_value", "max_value", "levels", "_pos")
+def profile_columns(tables: dict, max_levels: int = 10) -> DataFrame:
+    """Type, rows, nulls, distinct values, range and levels of every column of named tables.
+
+    Columns of one type are stacked, whatever their table, and reduced to distinct
+    values with their counts; all else follows from those.  Values keep their type,
+    so that numbers are hashed, shuffled and compared as numbers.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    columns, stacks = [], {}
+    for table, df in tables.items():
+        cells = {}
+        for field in df.schema.fields:
+            # Whole numbers of any width go together.
+            dtype = "bigint" if isinstance(field.dataType, T.IntegralType) else field.dataType.simpleString()
+            column = field.name.replace("`", "``")
+            cells.setdefault(dtype, []).append(f"struct({len(columns)} as at, cast(`{column}` as {dtype}) as v)")
+            columns.append((len(columns), table, field.name, field.dataType.simpleString()))
+        for dtype, own in cells.items():
+            stacks.setdefault(dtype, []).append(df.selectExpr(f"inline(array({', '.join(own)}))"))
+    parts = []
+    for stack in stacks.values():
+        values = reduce(DataFrame.union, stack).groupBy("at", "v").agg(F.count("*").alias("n"))
+        sums = values.groupBy("at").agg(
+            F.sum("n").alias("n_rows"), F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("n_null"), F.count("v").alias("n_distinct"),
+            F.min("v").cast("string").alias("min_value"), F.max("v").cast("string").alias("max_value"))
+        # One row per column, so this side stays small.
+        few = F.broadcast(sums.filter(F.col("n_distinct").between(1, max_levels)).select("at"))
+        levels = values.filter(F.col("v").isNotNull()).join(few, "at", "left_semi").groupBy("at").agg(F.array_sort(F.collect_list("v")).alias("_l"))
+        parts.append(sums.join(levels.selectExpr("at", "array_join(cast(_l as array<string>), '|') as levels"), "at", "left"))
+    named = spark.createDataFrame(columns, "at int, table_name string, column_name string, spark_type string")
+    found = named.join(reduce(DataFrame.union, parts), "at", "left").fillna(0, ["n_rows", "n_null", "n_distinct"])
+    return found.select("table_name", "column_name", "spark_type", "n_rows", "n_null", "n_distinct", "min_value", "max_value", "levels")
 
 
 @result_table
 def data_dictionary_profile(spark: SparkSession, d: str) -> DataFrame:
     """Type, nulls, distinct values, range and levels of every raw column."""
-    parts = [_profile_table(spark, d, t) for t in RAW_TABLES]
-    return reduce(DataFrame.unionByName, parts).drop("_pos")
+    return profile_columns({name: load(spark, d, name) for name in RAW_TABLES})
 
 
 # DuckDB SQL (tables registered as views under their names)
