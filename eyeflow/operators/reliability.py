@@ -1,12 +1,13 @@
 """ICC(3,k) reliability from a crossed participant x item random-effects
 model fitted by restricted maximum likelihood on incomplete data.
 
-value = mu + a_participant + c_item + e.  Participants are eliminated
-analytically: each contributes through its number of observations n_i and
-its item indicator vector, so Spark reduces the cells to sums of
-c_i c_i' grouped by n_i (at most k groups of (k+2)^2 numbers) plus per-item
-totals.  The remaining REML criterion in (theta_a, theta_c) is optimised on
-those few numbers.
+value = mu + a_participant + c_item + e.  Items seen by exactly the same
+participants form a set: only their mean meets the rest of the model, and what
+is left varies on its own.  One very long recording has thousands of items that
+nobody else has, and all of these are one set.  Participants are eliminated
+analytically: each contributes through its number of observations and the sets
+that it holds.  So Spark reduces the cells to a few sums for each pair of sets,
+and the REML criterion in (theta_a, theta_c) is optimised on those.
 """
 
 from __future__ import annotations
@@ -16,75 +17,64 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def reduce_cells(cells: DataFrame, participant: str, item: str, value: str) -> dict:
-    """Sufficient statistics of the crossed model."""
-    d = cells.filter(F.col(value).isNotNull() & F.col(participant).isNotNull() & F.col(item).isNotNull())
-    items = sorted(r[0] for r in d.select(item).distinct().collect())
-    k = len(items)
-    idx = {it: i for i, it in enumerate(items)}
-    mapping = F.create_map(*[x for it in items for x in (F.lit(it), F.lit(idx[it]))])
-    d = d.select(participant, mapping[F.col(item)].alias("_j"), F.col(value).cast("double").alias("_y"))
-    per = d.groupBy(participant).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_sy"),
-        F.array(*[F.max((F.col("_j") == j).cast("double")) for j in range(k)]).alias("_pres"))
-    s = k + 2
+    """Sufficient statistics of the crossed model; each participant has an item once at most."""
+    d = cells.select(F.col(participant).alias("p"), F.col(item).alias("i"), F.col(value).cast("double").alias("y"))
+    d = d.filter("p is not null and i is not null and y is not null")
+    # 128 bits that depend on all participants of an item, in no order, stand for their set.
+    held_by = F.struct(*[F.bit_xor(F.xxhash64(F.lit(salt), "p")).alias(f"h{salt}") for salt in (0, 1)])
+    items = d.groupBy("i").agg(held_by.alias("held_by"), F.count(F.lit(1)).alias("m"), F.sum("y").alias("sy"))
+    sets = items.groupBy("held_by").agg(F.first("m").alias("m"), F.count(F.lit(1)).alias("q"), F.sum("sy").alias("sy"),
+                                        F.var_pop("sy").alias("spread")).collect()
+    at = {tuple(r["held_by"]): i for i, r in enumerate(sets)}
+    m, q, sy, spread = (np.array([r[name] for r in sets], float) for name in ("m", "q", "sy", "spread"))
+    s = len(sets)
+    per = (d.join(items.select("i", "held_by"), "i").groupBy("p", "held_by").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
+            .groupBy("p").agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"), F.collect_list("held_by").alias("sets")))
+    pairs = per.select("n", "sy", "sets", F.explode("sets").alias("one")).select("n", "sy", "one", F.explode("sets").alias("other"))
     by_n = {}
-    # Item rows of sum(c c') per n: summed over cells, so each cell adds its
-    # participant's presence vector; k + 2 sums per (n, item).
-    rows = d.join(per, participant).groupBy("_n", "_j").agg(
-        *[F.sum(F.col("_pres")[j]).alias(f"p{j}") for j in range(k)],
-        F.sum(F.col("_n").cast("double")).alias("pn"), F.sum("_sy").alias("psy")).collect()
-    for r in rows:
-        Mx = by_n.setdefault(int(r["_n"]), np.zeros((s, s)))
-        j = r["_j"]
-        for j2 in range(k):
-            Mx[j, j2] = r[f"p{j2}"] or 0.0
-        Mx[j, k] = Mx[k, j] = r["pn"] or 0.0
-        Mx[j, k + 1] = Mx[k + 1, j] = r["psy"] or 0.0
-    for r in per.groupBy("_n").agg(F.sum(F.col("_n").cast("double") ** 2).alias("nn"),
-                                   F.sum(F.col("_n") * F.col("_sy")).alias("nsy"),
-                                   F.sum(F.col("_sy") ** 2).alias("syy")).collect():
-        Mx = by_n.setdefault(int(r["_n"]), np.zeros((s, s)))
-        Mx[k, k] = r["nn"]
-        Mx[k, k + 1] = Mx[k + 1, k] = r["nsy"]
-        Mx[k + 1, k + 1] = r["syy"]
-    glob = d.groupBy("_j").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sy")).collect()
-    tot = d.agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sy"), F.sum(F.col("_y") * F.col("_y")).alias("syy"),
-                F.count_distinct(participant).alias("N")).collect()[0]
-    cnt = np.zeros(k)
-    sy_item = np.zeros(k)
-    for r in glob:
-        cnt[r["_j"]] = r["n"]
-        sy_item[r["_j"]] = r["sy"]
-    return {"k": k, "items": items, "by_n": by_n, "cnt": cnt, "sy_item": sy_item, "n": int(tot["n"] or 0),
-            "sy": float(tot["sy"] or 0.0), "syy": float(tot["syy"] or 0.0), "N": int(tot["N"] or 0)}
+    for r in pairs.groupBy("n", "one", "other").agg(F.count(F.lit(1)).alias("both"), F.sum("sy").alias("sy")).collect():
+        one, other = at[tuple(r["one"])], at[tuple(r["other"])]
+        sums = by_n.setdefault(r["n"], np.zeros((s + 2, s + 2)))
+        sums[one, other] = r["both"] * np.sqrt(q[one] * q[other])
+        if one == other:
+            sums[one, s] = sums[s, one] = r["both"] * r["n"] * np.sqrt(q[one])
+            sums[one, s + 1] = sums[s + 1, one] = r["sy"] * np.sqrt(q[one])
+    participants = 0
+    for r in per.groupBy("n").agg(F.count(F.lit(1)).alias("N"), F.sum("sy").alias("sy"), F.sum(F.col("sy") ** 2).alias("syy")).collect():
+        participants += r["N"]
+        by_n[r["n"]][s:, s:] = [[r["N"] * r["n"] ** 2, r["n"] * r["sy"]], [r["n"] * r["sy"], r["syy"]]]
+    syy = d.agg(F.sum(F.col("y") * F.col("y"))).first()[0]
+    return {"k": int(q.sum()), "N": participants, "n": int(m @ q), "sy": float(sy.sum()), "syy": float(syy or 0.0), "by_n": by_n,
+            "held": m, "size": q, "sy_set": sy, "within": q * spread}
 
 
 def _reml_dev(st: dict, ta: float, tc: float):
-    k, n = st["k"], st["n"]
+    n, held, size = st["n"], st["held"], st["size"]
     p = 1
-    # Global W'W for columns [tc * Z_c (k), 1, y].
-    s = k + 2
-    WW = np.zeros((s, s))
-    WW[:k, :k] = np.diag(st["cnt"]) * tc * tc
-    WW[:k, k] = WW[k, :k] = st["cnt"] * tc
-    WW[:k, k + 1] = WW[k + 1, :k] = st["sy_item"] * tc
-    WW[k, k] = n
-    WW[k, k + 1] = WW[k + 1, k] = st["sy"]
-    WW[k + 1, k + 1] = st["syy"]
-    scale = np.concatenate([np.full(k, tc), [1.0, 1.0]])
-    B = WW.copy()
-    logdet = 0.0
+    # Global W'W for columns [tc * mean direction of each set, 1, y].
+    s = len(size)
+    WW = np.zeros((s + 2, s + 2))
+    WW[:s, :s] = np.diag(held) * tc * tc
+    WW[:s, s] = WW[s, :s] = held * np.sqrt(size) * tc
+    WW[:s, s + 1] = WW[s + 1, :s] = st["sy_set"] / np.sqrt(size) * tc
+    WW[s, s] = n
+    WW[s, s + 1] = WW[s + 1, s] = st["sy"]
+    # Differences between the items of a set touch neither participants nor the mean.
+    own = 1.0 + tc * tc * held
+    WW[s + 1, s + 1] = st["syy"] - tc * tc * (st["within"] / own).sum()
+    logdet = ((size - 1) * np.log(own)).sum()
+    scale = np.concatenate([np.full(s, tc), [1.0, 1.0]])
+    B = WW
     for ni, Mx in st["by_n"].items():
         Ai = ta * ta * ni + 1.0
-        # number of participants with this n is Mx[k, k] / ni^2
-        cnt_part = Mx[k, k] / (ni * ni)
-        logdet += cnt_part * np.log(Ai)
-        B -= (ta * ta / Ai) * (scale[:, None] * Mx * scale[None, :])
-    Bcc = B[:k, :k] + np.eye(k)
+        # number of participants with this n is Mx[s, s] / ni^2
+        logdet += Mx[s, s] / (ni * ni) * np.log(Ai)
+        B = B - (ta * ta / Ai) * (scale[:, None] * Mx * scale[None, :])
+    Bcc = B[:s, :s] + np.eye(s)
     sign, ld = np.linalg.slogdet(Bcc)
     logdet += ld
-    Bc = B[:k, k:]
-    M = B[k:, k:] - Bc.T @ np.linalg.solve(Bcc, Bc)
+    Bc = B[:s, s:]
+    M = B[s:, s:] - Bc.T @ np.linalg.solve(Bcc, Bc)
     Mxx, Mxy, Myy = M[:p, :p], M[:p, p], M[p, p]
     beta = np.linalg.solve(Mxx, Mxy)
     r2 = max(Myy - Mxy @ beta, 1e-300)

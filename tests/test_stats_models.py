@@ -133,3 +133,17 @@ def test_icc_reml_matches_dense_criterion(spark):
         assert abs(reliability._reml_dev(st, ta, tc)[0] - _dense_reml(y, groups, items, ta, tc)) < 1e-8
     res = reliability.fit_icc(st)
     assert res["N"] == 15 and res["k"] == 6 and 0 < res["icc"] < 1
+
+
+def test_icc_of_a_very_long_recording_keeps_its_sums_small(spark):
+    rng = np.random.default_rng(6)
+    slots = {"p0": 60, "p1": 20} | {f"p{p}": 5 for p in range(2, 12)}
+    rows = [(p, f"Single_{j}", float(0.6 + 0.02 * int(p[1:]) + rng.normal(0, 0.1)))
+            for p, last in slots.items() for j in range(last) if p == "p0" or rng.random() < 0.8]
+    st = reliability.reduce_cells(spark.createDataFrame(rows, "id string, slot string, value double"), "id", "slot", "value")
+    groups, items, y = zip(*rows)
+    for ta, tc in ((0.5, 0.3), (1.2, 0.7), (0.4, 0.0)):
+        assert abs(reliability._reml_dev(st, ta, tc)[0] - _dense_reml(np.array(y), groups, items, ta, tc)) < 1e-8
+    assert st["N"] == 12 and st["k"] == 60
+    # Five slots that many share, those of two children and those of one.
+    assert max(len(sums) for sums in st["by_n"].values()) <= 9
