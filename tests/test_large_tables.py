@@ -31,3 +31,8 @@ def test_numbering_trials_reads_and_moves_whole_rows_once(spark, tiny, no_small_
     kept = spark.createDataFrame([("S0000000",), ("S0000002",)], "study_id string")
     plan = _plan(ingest.tracker_trials(load(spark, tiny, "gaze_samples"), kept))
     assert plan.count("FileScan") == plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_covariates_are_added_without_moving_samples(spark, tiny, no_small_tables):
+    samples = gaze.panel_samples(common.tracker_site(spark, tiny), common.coded_site(spark, tiny), common.kept_roster(spark, tiny))
+    assert "Exchange" not in _after_first_table(samples)
