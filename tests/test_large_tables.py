@@ -36,3 +36,8 @@ def test_numbering_trials_reads_and_moves_whole_rows_once(spark, tiny, no_small_
 def test_covariates_are_added_without_moving_samples(spark, tiny, no_small_tables):
     samples = gaze.panel_samples(common.tracker_site(spark, tiny), common.coded_site(spark, tiny), common.kept_roster(spark, tiny))
     assert "Exchange" not in _after_first_table(samples)
+
+
+def test_pupil_samples_get_their_onsets_without_being_moved(spark, tiny, no_small_tables):
+    samples = pupil._pupil_span(spark, tiny, common.tracker_site(spark, tiny), pupil.CFG.tracker_site)
+    assert "Exchange" not in _after_first_table(samples)
