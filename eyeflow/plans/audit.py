@@ -63,7 +63,11 @@ def tracker_export_audit(spark: SparkSession, d: str) -> DataFrame:
         F.count_if(sample & (bad_v("validity_left") | bad_v("validity_right"))).alias("n_bad_validity"),
         F.count_if((ts < 0) | (ts > F.col("recording_duration"))).alias("n_beyond"),
         F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"), F.count_distinct("media_name").alias("n_media"))
-    dist = s.dropDuplicates().groupBy("recording_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    # Equal rows meet before they are compared: few repeat, so a task that compared its own share
+    # of the file first would hold nearly all of it.
+    second = F.floor(ts / 1000).alias("second")
+    dist = (s.select("*", second).repartition("recording_name", "second").dropDuplicates()
+             .groupBy("recording_name").agg(F.count(F.lit(1)).alias("n_distinct")))
     j = a.join(dist, "recording_name")
     return j.select("recording_name", "n_rows", "n_distinct", "n_markers",
                     (F.col("n_rows") - F.col("n_markers")).alias("n_samples"), "n_lost", "n_bad_validity",

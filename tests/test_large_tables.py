@@ -41,3 +41,9 @@ def test_covariates_are_added_without_moving_samples(spark, tiny, no_small_table
 def test_pupil_samples_get_their_onsets_without_being_moved(spark, tiny, no_small_tables):
     samples = pupil._pupil_span(spark, tiny, common.tracker_site(spark, tiny), pupil.CFG.tracker_site)
     assert "Exchange" not in _after_first_table(samples)
+
+
+def test_repeated_rows_meet_before_they_are_compared(spark, tiny):
+    plan = _plan(audit.tracker_export_audit(spark, tiny))
+    moved = plan.index("REPARTITION_BY_COL")
+    assert "Aggregate" not in plan[moved:plan.index("FileScan", moved)]
