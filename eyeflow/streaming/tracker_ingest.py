@@ -7,12 +7,14 @@ with the declared schema picks new files up; each micro-batch
 1. appends its rows to a raw store, one folder per batch id (overwritten if
    the batch is replayed after a restart, so a replay never doubles rows) and,
    within it, one per bucket of children;
-2. finds the children whose recordings it touched and rebuilds their cleaned
-   samples from every raw row stored in their buckets (rows repeated within
-   or across batches count once, trials renumbered, times re-zeroed);
-3. replaces exactly those children's partitions of the cleaned table
-   (dynamic partition overwrite), leaving all others untouched.
-
+2. rebuilds the cleaned samples of the buckets it touched from every raw row
+   stored in them (rows repeated within or across batches count once, trials
+   renumbered, times re-zeroed);
+3. replaces exactly those buckets of the cleaned table (dynamic partition
+   overwrite), leaving all others untouched.
+
+A folder for each child would make the number of files, and the time to move
+them into place, grow with the study; the number of buckets is fixed.
 Progress lives in the stream's checkpoint, so a stopped run resumes where it
 left off, and every write is idempotent per batch.  Once all input is read
 the table equals the batch loader's output on the whole export.
@@ -29,25 +31,24 @@ from eyeflow.sources.schemas import GAZE_SAMPLES
 
 
 _STORED = T.StructType([*GAZE_SAMPLES.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
-#: Folders that children's raw rows are dealt to within a batch.
+#: Buckets that children are dealt to: folders of a batch's raw rows and of the cleaned table.
 BUCKETS = 64
+#: Files of a bucket at most, so that a long recording is written by several tasks.
+FILES = 8
 
 
 def _bucket(study_id) -> Column:
     return F.pmod(F.xxhash64(study_id), F.lit(BUCKETS)).cast("int")
 
 
-def _rebuild(spark: SparkSession, raw_dir: str, out_dir: str, ids: DataFrame, roster: DataFrame,
+def _rebuild(spark: SparkSession, raw_dir: str, out_dir: str, touched: list[int], roster: DataFrame,
              pairs: DataFrame, aois: DataFrame, cfg: StudyConfig) -> None:
-    touched = [r[0] for r in ids.select(_bucket("study_id")).distinct().collect()]
     stored = spark.read.schema(_STORED).parquet(raw_dir).filter(F.col("bucket").isin(touched))
     # Without the store's own columns, equal rows of different batches are repeats.
-    raw = stored.select(*GAZE_SAMPLES.fieldNames())
-    raw = raw.withColumn("_sid", part("recording_name", "_", 1)).join(
-        ids.select(F.col("study_id").alias("_sid")), "_sid", "left_semi").drop("_sid")
-    clean = ingest.load_tracker_site(raw, roster, pairs, aois, cfg)
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("study_id").parquet(out_dir))
+    clean = ingest.load_tracker_site(stored.select(*GAZE_SAMPLES.fieldNames()), roster, pairs, aois, cfg)
+    clean = clean.withColumn("bucket", _bucket("study_id"))
+    (clean.repartition("bucket", F.pmod(F.xxhash64("study_id", "trial_number"), F.lit(FILES)))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_dir))
 
 
 def start_ingest(spark: SparkSession, source_dir: str, state_dir: str, out_dir: str, roster: DataFrame,
@@ -65,9 +66,8 @@ def start_ingest(spark: SparkSession, source_dir: str, state_dir: str, out_dir:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("bucket", _bucket(part("recording_name", "_", 1)))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{raw_dir}/batch_id={batch_id}")
-        ids = spark.read.parquet(f"{raw_dir}/batch_id={batch_id}") \
-            .select(part("recording_name", "_", 1).alias("study_id")).filter(F.col("study_id").isNotNull()).distinct()
-        _rebuild(spark, raw_dir, out_dir, ids, roster, pairs, aois, cfg)
+        touched = spark.read.parquet(f"{raw_dir}/batch_id={batch_id}").select("bucket").distinct().collect()
+        _rebuild(spark, raw_dir, out_dir, [r["bucket"] for r in touched], roster, pairs, aois, cfg)
 
     w = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
