@@ -10,6 +10,7 @@ import xxhash
 
 from eyeflow.llm.code_search import nearest_codes, sign_code
 from eyeflow.llm.components import local_roots
+from eyeflow.llm import embedding_dedup
 from eyeflow.llm.embedding_dedup import CELL_ROWS, _to_cells, near_duplicate_vectors
 from eyeflow.llm.simhash import link_fingerprints, simhash, simhash_groups
 from eyeflow.llm.substring_dedup import remove_repeated_passages
@@ -153,3 +154,12 @@ def test_sign_code_reads_all_of_a_long_vector(spark):
     vectors[1, :64] = vectors[0, :64]
     rows = spark.createDataFrame([(v.tolist(),) for v in [*vectors, 3 * vectors[0]]], "v array<double>").select(sign_code("v").alias("c")).collect()
     assert rows[0]["c"] != rows[1]["c"] and rows[0]["c"] == rows[2]["c"]
+
+
+def test_short_vectors_are_not_copied_to_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_split", None)  # a further round of copies would fail
+    vectors = np.random.default_rng(8).standard_normal((5_000, 24)).astype(np.float32)
+    vectors[1] = vectors[0] * 2
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(list(vectors), pa.list_(pa.float32()))})
+    found = near_duplicate_vectors(spark.createDataFrame(table))
+    assert [r["vec_id"] for r in found.where("not kept").collect()] == [1]
