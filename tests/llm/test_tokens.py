@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,20 @@ def test_encoders_equal_the_library(make, name, request):
     assert [ids.tolist() for ids in make(text).encode(texts)] == expected
 
 
+@pytest.mark.parametrize("make", [chunk_encoder, trie_encoder])
+def test_each_different_chunk_is_looked_at_once_in_a_batch(make, byte_tokenizer, monkeypatch):
+    encoder, seen = make(byte_tokenizer), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda chunks: (seen.extend(chunks), learn(chunks)))
+    encoder._forget()
+    texts = pa.array([None, "", "so it is\n\n so, it goes.  ", "", " so it is", "  \t"])  # made up for the test
+    found = encoder.encode(texts)
+    assert sorted(seen) == sorted({"so", " it", " is", "\n\n", " so", ",", " goes", ".", "  ", "  \t"})
+    library = Tokenizer.from_str(byte_tokenizer)
+    assert [ids.tolist() for ids in found] == [library.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+    assert encoder.encode(texts[:0]) == [] and [len(ids) for ids in encoder.encode(texts[:2])] == [0, 0]
+
+
 def test_decoded_texts_equal_the_library(odd_docs, no_docs, word_tokenizer):
     library = Tokenizer.from_str(word_tokenizer)
     for row in odd_docs.select("text", encoded_and_decoded(F.col("text"), word_tokenizer).alias("r")).collect():
