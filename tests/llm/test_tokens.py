@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from eyeflow.llm.bpe_trie import encoded_and_decoded, trie_encoder
 from eyeflow.llm.packing import best_fill, pack_documents, plan_windows
 from eyeflow.llm.sharding import hypergeometric, shuffle_into_shards
-from eyeflow.llm.subwords import chunk_encoder
+from eyeflow.llm.subwords import chunk_encoder, cut_chunks
 from eyeflow.llm.token_files import pack, read_token_files, unpack, write_token_files
 from eyeflow.llm.workspace import Workspace
 
@@ -43,6 +43,13 @@ def test_each_different_chunk_is_looked_at_once_in_a_batch(make, byte_tokenizer,
     assert encoder.encode(texts[:0]) == [] and [len(ids) for ids in encoder.encode(texts[:2])] == [0, 0]
 
 
+def test_words_are_cut_from_the_punctuation_after_them():
+    text = b"so, it's 4,5 \n go  "
+    starts = cut_chunks(np.frombuffer(text + b" a", np.uint8), np.array([0, 0, len(text), len(text) + 2, len(text) + 2]))
+    assert [(text + b" a")[a:b] for a, b in zip(starts, [*starts[1:], None])] == [
+        b"so", b",", b" it", b"'s", b" 4,5", b" \n", b" go", b"  ", b" a"]
+
+
 def test_decoded_texts_equal_the_library(odd_docs, no_docs, word_tokenizer):
     library = Tokenizer.from_str(word_tokenizer)
     for row in odd_docs.select("text", encoded_and_decoded(F.col("text"), word_tokenizer).alias("r")).collect():
