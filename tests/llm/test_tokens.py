@@ -92,6 +92,17 @@ def test_packed_pieces_cover_all_tokens(odd_docs, no_docs, byte_tokenizer):
     assert pack_documents(odd_docs, byte_tokenizer).where("doc_id = 3").count() == 2
 
 
+def test_workers_keep_no_chunks_after_packing(spark, byte_tokenizer):
+    docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert pack_documents(docs, byte_tokenizer).count() == 400
+
+    def kept(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"chunks": [len(chunk_encoder(byte_tokenizer)._known)] * len(batch)})
+
+    assert spark.range(0, 8, 1, 4).mapInArrow(kept, "chunks long").agg(F.max("chunks")).first()[0] == 0
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_bits_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000, dtype=np.uint64).astype("<u4")
